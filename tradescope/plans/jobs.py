@@ -365,3 +365,56 @@ def signed_value_by_seller_type(spark: SparkSession, folder: str) -> DataFrame:
     rows = _side_rollup(_compiler(spark, folder), "seller").withColumnRenamed("party_type", "seller_type")
     return SER.series(rows, ["seller_type"], ["signed_total_price"]).drop("metric")
 
+
+
+# -- streams ----------------------------------------------------------------------------
+def stream_contracts_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Contract log rows streamed and upserted by (tournament, world, id); the merged table."""
+    from tradescope.streaming import streams as STR
+
+    c = _compiler(spark, folder)
+    work = DS.fresh_folder(spark, "contracts-upsert")
+    store = STR.contracts_store(spark, f"{work}/table")
+    rows = STR.raw_stream(spark, folder, "contract_log", c.raw.contract_log.schema)
+    STR.upsert_contracts(rows, c, store, f"{work}/checkpoint").awaitTermination()
+    return store.read(c.contracts.schema)
+
+
+def stream_latest_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """Stats lines streamed; each agent's balance at the latest step seen in its world."""
+    from tradescope.streaming import streams as STR
+    from tradescope.streaming.store import DeltaStore
+
+    c = _compiler(spark, folder)
+    work = DS.fresh_folder(spark, "latest-balances")
+    store = DeltaStore(spark, f"{work}/table", STR.BALANCE_KEYS)
+    lines = STR.raw_stream(spark, folder, "stats_lines", c.raw.stats_lines.schema)
+    STR.track_balances(lines, c, store, f"{work}/checkpoint").awaitTermination()
+    return store.read(STR.BALANCE_SCHEMA)
+
+
+def stream_negotiation_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Negotiation rows streamed; running agreed / broken / timed-out counts per world."""
+    from tradescope.streaming import streams as STR
+    from tradescope.streaming.store import DeltaStore
+
+    c = _compiler(spark, folder)
+    work = DS.fresh_folder(spark, "negotiation-outcomes")
+    store = DeltaStore(spark, f"{work}/table", STR.OUTCOME_KEYS)
+    rows = STR.raw_stream(spark, folder, "negotiation_log", c.raw.negotiation_log.schema)
+    STR.track_outcomes(rows, c, store, f"{work}/checkpoint").awaitTermination()
+    return store.read(STR.OUTCOME_SCHEMA)
+
+
+def incremental_compile(spark: SparkSession, folder: str) -> DataFrame:
+    """The file listing streamed; compiled tables kept current; (table, rows) at the end."""
+    from tradescope.sources.logtables import LogTables
+    from tradescope.streaming import streams as STR
+    from tradescope.streaming.incremental import IncrementalCompiler
+
+    raw = LogTables.read(spark, folder)
+    work = DS.fresh_folder(spark, "incremental")
+    inc = IncrementalCompiler(spark, raw, f"{work}/state")
+    listing = STR.raw_stream(spark, folder, "log_files", raw.log_files.schema)
+    inc.start(listing, f"{work}/checkpoint").awaitTermination()
+    return inc.row_counts()

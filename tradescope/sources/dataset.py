@@ -43,6 +43,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    p, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def _remove_own_output(spark: SparkSession, path: str) -> None:
     """Remove a folder this process has just written (used for empty tables only)."""
     p, fs = _hadoop_path(spark, path)
