@@ -154,12 +154,44 @@ def agent_metrics(rows: DataFrame) -> DataFrame:
     )
 
 
-def final_scores(metrics: DataFrame) -> DataFrame:
-    """Each agent's score on the stats line with the greatest step (null stays null).
+def last_lines(stats_lines: DataFrame) -> DataFrame:
+    """Per stats file: its header line and its greatest-step line.
 
-    Columns: folder, name, final_score.
+    Only one row per file (and per map task before the shuffle) is moved, so
+    this is much cheaper than reading every line when only the end of each
+    file is needed.  Works on a stream as well as on a table.
+    Columns: file_path, header, step, line.
     """
-    return metrics.groupBy("folder", "name").agg(F.max_by("score", "step").alias("final_score"))
+    step = F.when(F.col("line_no") > 0, F.substring_index("line", ",", 1).try_cast("int"))
+    return (
+        stats_lines.where(F.col("file_path").endswith("/stats.csv"))
+        .select("file_path", "line_no", "line", step.alias("step"))
+        .groupBy("file_path")
+        .agg(
+            F.max(F.when(F.col("line_no") == 0, F.col("line"))).alias("header"),
+            F.max("step").alias("step"),
+            F.max_by(F.when(F.col("step").isNotNull(), F.col("line")), "step").alias("line"),
+        )
+    )
+
+
+def cell_of(header: Column, line: Column, column: Column) -> Column:
+    """The text cell under a header name on one line, null if the column is absent."""
+    pos = F.array_position(F.split(header, ","), column)
+    return F.when(pos > 0, F.get(F.split(line, ","), (pos - 1).cast("int")))
+
+
+def final_scores(stats_lines: DataFrame, agents: DataFrame) -> DataFrame:
+    """Each agent's score on its stats file's greatest-step line (an empty or 'nan' cell gives null).
+
+    ``agents`` needs folder and name.  Columns: folder, name, final_score.
+    """
+    files = last_lines(stats_lines).where(F.col("step").isNotNull()).select(
+        parent_folder(F.col("file_path")).alias("folder"), "header", "line"
+    )
+    rows = agents.select("folder", "name").join(files, "folder")
+    score = cell_of(F.col("header"), F.col("line"), F.concat(F.lit("score_"), F.col("name")))
+    return rows.select("folder", "name", cell_number(score).alias("final_score"))
 
 
 AGENT_STATS_COLUMNS = (

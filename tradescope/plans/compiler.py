@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,9 +43,38 @@ TABLES = (
 class LogCompiler:
     """Builds the compiled tables of one log tree from its raw tables."""
 
-    def __init__(self, raw: LogTables, path_map: Sequence[tuple[str, str]] | str = DEFAULT_PATH_MAP):
+    def __init__(
+        self,
+        raw: LogTables,
+        path_map: Sequence[tuple[str, str]] | str = DEFAULT_PATH_MAP,
+        materialize: bool = True,
+    ):
         self.raw = raw
         self.path_map = R.parse_path_map(path_map) if isinstance(path_map, str) else tuple(path_map)
+        self.materialize = materialize
+
+    def _cut(self, df: DataFrame) -> DataFrame:
+        """Materialise a small per-world table once and cut its lineage.
+
+        Dimension tables (one row per world or agent) feed many branches of
+        every fact plan.  A reliable checkpoint in the cluster's checkpoint
+        folder computes them once, survives the loss of executors, and keeps
+        the downstream plans short.  Without a checkpoint folder the lazy plan
+        is kept as it is.
+        """
+        if not self.materialize:
+            return df
+        sc = df.sparkSession.sparkContext
+        if sc.getCheckpointDir() is None:
+            configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+            if not configured:
+                return df
+            sc.setCheckpointDir(configured)
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return df.checkpoint(eager=True)
+        finally:
+            df.unpersist()
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, **kwargs) -> LogCompiler:
@@ -54,7 +84,7 @@ class LogCompiler:
     # -- discovery -----------------------------------------------------------------
     @cached_property
     def runs(self) -> DataFrame:
-        return R.discover_runs(self.raw.log_files)
+        return self._cut(R.discover_runs(self.raw.log_files))
 
     @cached_property
     def remapped_worlds(self) -> DataFrame:
@@ -84,7 +114,7 @@ class LogCompiler:
     @cached_property
     def world_rows(self) -> DataFrame:
         """Valid worlds with the internal columns the fact tables need."""
-        return D.build_worlds(self.candidates, self.runs, self.raw.json_docs, self.configs, self.path_map)
+        return self._cut(D.build_worlds(self.candidates, self.runs, self.raw.json_docs, self.configs, self.path_map))
 
     @cached_property
     def worlds(self) -> DataFrame:
@@ -105,8 +135,11 @@ class LogCompiler:
     @cached_property
     def agent_rows(self) -> DataFrame:
         """Agents with their final score, keeping the folder key."""
-        scores = S.final_scores(self.agent_metrics)
-        return self.base_agents.join(scores, ["folder", "name"], "left")
+        stats = self.raw.stats_lines.join(
+            self.context.select(F.col("stats_file").alias("file_path")), "file_path", "left_semi"
+        )
+        scores = S.final_scores(stats, self.base_agents)
+        return self._cut(self.base_agents.join(scores, ["folder", "name"], "left"))
 
     @cached_property
     def agents(self) -> DataFrame:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,22 +55,31 @@ def _remove_own_output(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
+def _in_parallel(work: Mapping[str, Callable[[], object]], parallelism: int) -> dict[str, object]:
+    """Run independent Spark jobs from several driver threads; the scheduler interleaves them."""
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = {name: pool.submit(fn) for name, fn in work.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def write_dataset(
     spark: SparkSession,
     tables: Mapping[str, DataFrame],
     destination: str,
     partition_by: str | None = "tournament",
+    parallelism: int = 4,
 ) -> list[tuple[str, int]]:
     """Write one Parquet table per name under `destination`; refuse if it exists.
 
     Tables with a tournament column are partitioned by it, so a reader
     selecting tournaments prunes files.  A table without rows is not kept.
-    Returns (table, rows) for every table kept, counted from the written files.
+    Up to `parallelism` tables are written at once.  Returns (table, rows) for
+    every table kept, in the given order, counted from the written files.
     """
     if path_exists(spark, destination):
         raise FileExistsError(f"{destination} already exists; compiled datasets are never overwritten")
-    written = []
-    for name, df in tables.items():
+
+    def write(name: str, df: DataFrame) -> int:
         path = f"{destination}/{name}"
         writer = df.write.mode("errorifexists")
         if partition_by and partition_by in df.columns:
@@ -78,9 +88,10 @@ def write_dataset(
         rows = spark.read.parquet(path).count()
         if rows == 0:
             _remove_own_output(spark, path)
-            continue
-        written.append((name, rows))
-    return written
+        return rows
+
+    counts = _in_parallel({name: (lambda n=name, d=df: write(n, d)) for name, df in tables.items()}, parallelism)
+    return [(name, counts[name]) for name in tables if counts[name] > 0]
 
 
 def load_dataset(spark: SparkSession, source: str, names: tuple[str, ...]) -> dict[str, DataFrame]:
@@ -107,21 +118,24 @@ def flat_for_csv(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def export_csv_tables(spark: SparkSession, tables: Mapping[str, DataFrame], destination: str) -> DataFrame:
+def export_csv_tables(
+    spark: SparkSession, tables: Mapping[str, DataFrame], destination: str, parallelism: int = 4
+) -> DataFrame:
     """Write each table as a CSV folder with a header, nested columns as JSON text.
 
     Returns (table, path, rows), counted from the written files.
     """
     if path_exists(spark, destination):
         raise FileExistsError(f"{destination} already exists")
-    out = []
-    for name, df in tables.items():
+
+    def write(name: str, df: DataFrame) -> tuple[str, str, int]:
         path = f"{destination}/{name}"
         flat_for_csv(df).write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
-        rows = spark.read.option("header", True).csv(path).count()
-        out.append((name, path, rows))
+        return name, path, spark.read.option("header", True).csv(path).count()
+
+    done = _in_parallel({name: (lambda n=name, d=df: write(n, d)) for name, df in tables.items()}, parallelism)
     schema = "table string, path string, rows bigint"
-    return spark.createDataFrame(out, schema)
+    return spark.createDataFrame([done[name] for name in tables], schema)
 
 
 def describe_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -18,6 +18,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 RAW_TABLES = ("log_files", "json_docs", "stats_lines", "contract_log", "negotiation_log", "breach_log")
 
+# Declared schemas of the raw tables, so reads need no schema inference.
+RAW_SCHEMAS = {
+    "log_files": "file_path string, length bigint, modified timestamp",
+    "json_docs": "file_path string, body string",
+    "stats_lines": "file_path string, line_no int, line string",
+    "contract_log": (
+        "file_path string, id string, seller string, buyer string, seller_type string, buyer_type string, "
+        "delivery_time int, quantity bigint, unit_price double, signed_at int, nullified_at int, concluded_at int, "
+        "executed_at int, erred_at int, dropped_at int, product_name string, n_neg_steps int, "
+        "negotiation_id string, breaches string"
+    ),
+    "negotiation_log": (
+        "file_path string, id string, agreement string, step int, timedout boolean, broken boolean, issues string, "
+        "buyer string, seller string, caller string, product int, offers string, ended_at int"
+    ),
+    "breach_log": (
+        "file_path string, id string, contract_id string, type string, perpetrator string, perpetrator_type string, "
+        "victims string, step int, level double, resolved boolean"
+    ),
+}
+
 
 @dataclass(frozen=True)
 class LogTables:
@@ -33,7 +54,7 @@ class LogTables:
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> LogTables:
         """Read the tables stored as ``<folder>/<table>.parquet``."""
-        return cls(**{name: spark.read.parquet(f"{folder}/{name}.parquet") for name in RAW_TABLES})
+        return cls(**{name: spark.read.schema(RAW_SCHEMAS[name]).parquet(raw_path(folder, name)) for name in RAW_TABLES})
 
     def replace(self, **tables: DataFrame) -> LogTables:
         """A copy with some tables swapped, for example a stream for one of them."""
