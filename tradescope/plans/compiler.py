@@ -20,6 +20,7 @@ from tradescope.operators import dimensions as D
 from tradescope.operators import negotiations as N
 from tradescope.operators import runs as R
 from tradescope.operators import stats as S
+from tradescope.sources.dataset import configured_folder
 from tradescope.sources.logtables import LogTables
 
 # The compiled tables, in the order they are written.
@@ -62,14 +63,8 @@ class LogCompiler:
         the downstream plans short.  Without a checkpoint folder the lazy plan
         is kept as it is.
         """
-        if not self.materialize:
+        if not self.materialize or configured_folder(df.sparkSession) is None:
             return df
-        sc = df.sparkSession.sparkContext
-        if sc.getCheckpointDir() is None:
-            configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-            if not configured:
-                return df
-            sc.setCheckpointDir(configured)
         df.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             return df.checkpoint(eager=True)
