@@ -181,3 +181,22 @@ def sql_explore(spark: SparkSession, tables: Mapping[str, DataFrame], query: str
     """Run ad-hoc SQL over the tables registered as views."""
     register_views(tables)
     return spark.sql(query)
+
+
+def union_datasets(datasets: list[Mapping[str, DataFrame]]) -> dict[str, DataFrame]:
+    """Bag union of several compiled datasets, table by table, aligned by column name.
+
+    A column missing from one dataset is null in its rows, so datasets
+    compiled from logs of different ages combine.
+    """
+    names: list[str] = []
+    for ds in datasets:
+        names += [n for n in ds if n not in names]
+    out = {}
+    for name in names:
+        parts = [ds[name] for ds in datasets if name in ds]
+        merged = parts[0]
+        for p in parts[1:]:
+            merged = merged.unionByName(p, allowMissingColumns=True)
+        out[name] = merged
+    return out
