@@ -123,7 +123,24 @@ def pair_ledger(
         rows = rows.where(F.coalesce(F.col("signed_step").between(steps[0], steps[1]), F.lit(False)))
     if times is not None:
         rows = rows.where(F.coalesce(F.col("signed_relative_time").between(times[0], times[1]), F.lit(False)))
-    order = Window.partitionBy("tournament", "world", "seller", "buyer").orderBy(
-        F.col("signed_step").asc_nulls_last(), F.col("delivery_step").asc_nulls_last(), F.col("id")
+    # Steps are small integers, so an edge's rows fall into few (signed, delivery)
+    # cells.  Counting the cells first gives each cell's offset from a window
+    # over the small cell table; rows are then numbered only within their cell.
+    # A hot edge therefore spreads over as many tasks as it has cells.
+    # Steps are non-negative, so the largest int stands for a missing step and
+    # keeps missing steps last; plain equi-join keys then let the numbering
+    # window reuse the join's partitioning.
+    last = F.lit(2**31 - 1)
+    edge = ["tournament", "world", "seller", "buyer"]
+    cell = [*edge, "_signed", "_delivery"]
+    rows = rows.withColumn("_signed", F.coalesce("signed_step", last)).withColumn(
+        "_delivery", F.coalesce("delivery_step", last)
     )
-    return rows.withColumn("position", F.row_number().over(order).cast("int")).select(*LEDGER_COLUMNS)
+    cells = rows.groupBy(*cell).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*edge).orderBy("_signed", "_delivery").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = cells.select(*cell, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    joined = rows.join(offsets, cell)
+    within = Window.partitionBy(*cell).orderBy("id")
+    return joined.withColumn(
+        "position", (F.col("_before") + F.row_number().over(within)).cast("int")
+    ).select(*LEDGER_COLUMNS)
