@@ -10,19 +10,12 @@ from itertools import combinations
 
 import pytest
 
-from tests.llm.rows import documents, odd_texts, prose, saved
+from tests.llm.rows import documents, edited, odd_texts, prose, saved
 from tradescope.llm import decontamination, language, near_duplicates, token_counts
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
-def edited(rng, text, times):
-    words = text.split(" ")
-    for _ in range(times):
-        words[rng.randrange(len(words))] = prose(rng, 1)
-    return " ".join(words)
-
-
 @pytest.fixture(scope="module")
 def texts():
     rng = random.Random(8)
