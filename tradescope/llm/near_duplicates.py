@@ -110,8 +110,8 @@ def _profiles(docs: DataFrame, size: int, percent: int, often) -> DataFrame:
     return docs.mapInArrow(profile, f"id {docs.schema[0].dataType.simpleString()}, {PROFILE}")
 
 
-def _sets(texts: DataFrame, size: int) -> DataFrame:
-    """The whole shingle sets of some texts."""
+def _sets(docs: DataFrame, pairs: DataFrame, size: int, kind: type) -> DataFrame:
+    """The whole shingle sets of the classes in `pairs`, each shingle cut to a smaller or full hash."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,9 +119,13 @@ def _sets(texts: DataFrame, size: int) -> DataFrame:
                 bounds = zip(found.bounds[:-1], found.bounds[1:], strict=True)
                 sets = [np.unique(found.hashes[begin:end]) for begin, end in bounds]
                 keys = pa.array([_set_key(s) for s in sets], pa.int64())
-                yield pa.RecordBatch.from_arrays([keys, _lists(sets, np.int64)], ["key", "shingles"])
+                sizes = pa.array([len(s) for s in sets], pa.int32())
+                yield pa.RecordBatch.from_arrays([keys, sizes, _lists(sets, kind)], ["key", "n", "shingles"])
 
-    return texts.mapInArrow(collect, "key long, shingles array<long>")
+    ids = pairs.select(F.explode(F.array("id_a", "id_b")).alias("id")).distinct()
+    texts = docs.join(ids, "id", "left_semi").select("text")
+    element = {np.int16: "smallint", np.int64: "long"}[kind]
+    return stored(texts.mapInArrow(collect, f"key long, n int, shingles array<{element}>"), "shingle-sets")
 
 
 def _alike(n: Column, m: Column, percent: int) -> Column:
@@ -138,21 +142,44 @@ def _sides(pairs: DataFrame, table: DataFrame) -> DataFrame:
 def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs that reach the similarity.
 
-    Sizes and the prefixes under the other orders rule out most pairs. Whole
-    sets are built and compared only for what is left.
+    The prefixes under the other orders rule out most pairs. For the rest, the
+    sets travel as 16-bit hashes first: those that only one set has are a lower
+    bound on how much the sets differ. Full hashes are compared only for pairs
+    within the bound.
     """
-    light = _sides(pairs, classes.select("key", "id", "n", "second", "third")).where(
-        _alike(F.col("n_a"), F.col("n_b"), percent)
-        & F.arrays_overlap("second_a", "second_b")
-        & F.arrays_overlap("third_a", "third_b")
+    light = _sides(pairs, classes.select("key", "id", "second", "third")).where(
+        F.arrays_overlap("second_a", "second_b") & F.arrays_overlap("third_a", "third_b")
     )
     light = stored(light.select("a", "b", "id_a", "id_b"), "candidate-pairs")
-    ids = light.select(F.explode(F.array("id_a", "id_b")).alias("id")).distinct()
-    sets = stored(_sets(docs.join(ids, "id", "left_semi").select("text"), size).dropDuplicates(["key"]), "shingle-sets")
-    both = _sides(light.select("a", "b"), sets)
-    shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    union = F.size("shingles_a") + F.size("shingles_b") - shared
-    return parked(both.where(100 * shared >= percent * union).select("a", "b"))
+    total = F.col("n_a") + F.col("n_b")
+    # A similar pair shares at least percent / (100 + percent) of both sizes together.
+    missing = F.size(F.array_except("shingles_a", "shingles_b")).cast("long")
+    near = _sides(light, _sets(docs, light, size, np.int16)).where(
+        (100 + percent) * (F.col("n_a") - missing) >= percent * total
+    )
+    near = stored(near.select("a", "b", "id_a", "id_b"), "near-pairs")
+    shared = F.size(F.array_intersect("shingles_a", "shingles_b")).cast("long")
+    both = _sides(near, _sets(docs, near, size, np.int64))
+    return parked(both.where((100 + percent) * shared >= percent * total).select("a", "b"))
+
+
+def _can_link(percent: int) -> Column:
+    """Whether classes a and b can be similar, by their sizes and the places of a shared shingle.
+
+    Both sets must have the needed number of shingles left from the first
+    shared one on.
+    """
+    n_a, n_b = F.col("n_a"), F.col("n_b")
+    left = F.least(n_a - F.col("place_a"), n_b - F.col("place_b"))
+    return _alike(n_a, n_b, percent) & ((100 + percent) * left >= percent * (n_a + n_b))
+
+
+def _spokes(shared: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a class and the hub of one of its prefix shingles."""
+    one, hub = (shared.select([F.col(c).alias(f"{c}_{side}") for c in shared.columns]) for side in "ab")
+    hub = hub.where("key_b = hub_b")
+    pairs = one.where("key_a <> hub_a").join(hub, F.col("shingle_a") == F.col("shingle_b"))
+    return pairs.where(_can_link(percent)).select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct()
 
 
 def _open_pairs(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
@@ -169,15 +196,12 @@ def _open_pairs(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame
     placed = stored(placed.join(split.select("shingle"), "shingle", "left_semi"), "open-shingles")
     one, two = (placed.select([F.col(c).alias(f"{c}_{side}") for c in placed.columns]) for side in "ab")
     one = one.withColumn("meets", F.explode(F.array(F.col("step_a"), F.col("step_a") + 1)))
-    # Shingles left in both orders from the shared one on; both sets need this many in common.
-    left = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
     return (
         one.join(two, (F.col("shingle_a") == F.col("shingle_b")) & (F.col("meets") == F.col("step_b")))
         .where(
             (F.col("root_a") != F.col("root_b"))
             & ((F.col("step_a") < F.col("step_b")) | (F.col("key_a") < F.col("key_b")))
-            & _alike(F.col("n_a"), F.col("n_b"), percent)
-            & ((100 + percent) * left >= percent * (F.col("n_a") + F.col("n_b")))
+            & _can_link(percent)
         )
         .select(F.col("key_a").alias("a"), F.col("key_b").alias("b"))
         .distinct()
@@ -205,8 +229,7 @@ def similar_groups(
     postings = classes.select("key", "n", F.posexplode("first").alias("place", "shingle"))
     hubs = postings.groupBy("shingle").agg(F.min("key").alias("hub"), F.count(F.lit(1)).alias("classes"))
     shared = stored(postings.join(hubs.where("classes > 1").drop("classes"), "shingle"), "shared-shingles")
-    spokes = shared.where("key <> hub").select(F.col("key").alias("a"), F.col("hub").alias("b")).distinct()
-    links = _links(spokes, classes, docs, size, percent)
+    links = _links(_spokes(shared, percent), classes, docs, size, percent)
     rest = _open_pairs(shared, connected(links), percent)
     groups = connected(links.union(_links(rest, classes, docs, size, percent)))
 
