@@ -33,7 +33,8 @@ from tradescope.llm.hashing import NOT_SPACE, Words, byte_runs, hashed_words, lo
 # (shingles per row) / FREQUENT shingles are broadcast, whatever the corpus.
 FREQUENT = 0.002
 ORDERS = np.array([0x2545F4914F6CDD1D, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
-PROFILE = "key long, n int, first array<int>, second array<smallint>, third array<smallint>"
+PROFILE = "key long, n int, first array<int>, second array<smallint>, third array<smallint>, sketch array<long>"
+SKETCH_BITS, WIDE_BITS = 256, 8192
 
 
 def _shingle_runs(texts: pa.Array, size: int) -> Iterator[Words]:
@@ -85,6 +86,16 @@ def _set_key(own: np.ndarray) -> int:
     return int(mixed(own).sum(dtype=np.uint64).view(np.int64)) if len(own) else 0
 
 
+def _sketch(own: np.ndarray, bits: int = SKETCH_BITS) -> np.ndarray:
+    """One bit for each slot of shingles, set where their number is odd.
+
+    Each shingle that only one of two sets has changes one bit, so sketches
+    differ in at most as many bits as the sets in shingles.
+    """
+    odd = np.bincount((own & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+
+
 def _profiles(docs: DataFrame, size: int, percent: int, often) -> DataFrame:
     """For each row (id, text) its set's key and size, and the set's prefix under each order."""
     shared = docs.sparkSession.sparkContext.broadcast(often)
@@ -103,15 +114,16 @@ def _profiles(docs: DataFrame, size: int, percent: int, often) -> DataFrame:
                     _lists(prefixes[0], np.int32),
                     _lists(prefixes[1], np.int16),
                     _lists(prefixes[2], np.int16),
+                    _lists([_sketch(s) for s in sets], np.int64),
                 ]
                 row += len(sets)
-                yield pa.RecordBatch.from_arrays(columns, ["id", "key", "n", "first", "second", "third"])
+                yield pa.RecordBatch.from_arrays(columns, ["id", "key", "n", "first", "second", "third", "sketch"])
 
     return docs.mapInArrow(profile, f"id {docs.schema[0].dataType.simpleString()}, {PROFILE}")
 
 
-def _sets(docs: DataFrame, pairs: DataFrame, size: int, kind: type) -> DataFrame:
-    """The whole shingle sets of the classes in `pairs`, each shingle cut to a smaller or full hash."""
+def _sets(docs: DataFrame, pairs: DataFrame, size: int, wide_sketch: bool = False) -> DataFrame:
+    """The whole shingle sets of the classes in `pairs`, or wide sketches of them."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,13 +131,12 @@ def _sets(docs: DataFrame, pairs: DataFrame, size: int, kind: type) -> DataFrame
                 bounds = zip(found.bounds[:-1], found.bounds[1:], strict=True)
                 sets = [np.unique(found.hashes[begin:end]) for begin, end in bounds]
                 keys = pa.array([_set_key(s) for s in sets], pa.int64())
-                sizes = pa.array([len(s) for s in sets], pa.int32())
-                yield pa.RecordBatch.from_arrays([keys, sizes, _lists(sets, kind)], ["key", "n", "shingles"])
+                held = [_sketch(s, WIDE_BITS) for s in sets] if wide_sketch else sets
+                yield pa.RecordBatch.from_arrays([keys, _lists(held, np.int64)], ["key", "shingles"])
 
     ids = pairs.select(F.explode(F.array("id_a", "id_b")).alias("id")).distinct()
     texts = docs.join(ids, "id", "left_semi").select("text")
-    element = {np.int16: "smallint", np.int64: "long"}[kind]
-    return stored(texts.mapInArrow(collect, f"key long, n int, shingles array<{element}>"), "shingle-sets")
+    return stored(texts.mapInArrow(collect, "key long, shingles array<long>"), "shingle-sets")
 
 
 def _alike(n: Column, m: Column, percent: int) -> Column:
@@ -139,27 +150,33 @@ def _sides(pairs: DataFrame, table: DataFrame) -> DataFrame:
     return pairs.join(left, F.col("a") == F.col("key_a")).join(right, F.col("b") == F.col("key_b"))
 
 
+def _near(percent: int) -> Column:
+    """Whether the sketches of a and b leave room for a link."""
+    bits = [F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_BITS // 64)]
+    return (100 + percent) * sum(bits[1:], bits[0]) <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
+
+
 def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs that reach the similarity.
 
-    The prefixes under the other orders rule out most pairs. For the rest, the
-    sets travel as 16-bit hashes first: those that only one set has are a lower
-    bound on how much the sets differ. Full hashes are compared only for pairs
-    within the bound.
+    Sketches and the prefixes under the other orders rule out most pairs, and
+    wide sketches most pairs of long texts. Whole sets are built and compared
+    only for the rest.
     """
-    light = _sides(pairs, classes.select("key", "id", "second", "third")).where(
-        F.arrays_overlap("second_a", "second_b") & F.arrays_overlap("third_a", "third_b")
+    light = _sides(pairs, classes.drop("first")).where(
+        _near(percent) & F.arrays_overlap("second_a", "second_b") & F.arrays_overlap("third_a", "third_b")
     )
-    light = stored(light.select("a", "b", "id_a", "id_b"), "candidate-pairs")
+    light = stored(light.select("a", "b", "id_a", "id_b", "n_a", "n_b"), "candidate-pairs")
     total = F.col("n_a") + F.col("n_b")
-    # A similar pair shares at least percent / (100 + percent) of both sizes together.
-    missing = F.size(F.array_except("shingles_a", "shingles_b")).cast("long")
-    near = _sides(light, _sets(docs, light, size, np.int16)).where(
-        (100 + percent) * (F.col("n_a") - missing) >= percent * total
+    differing = F.aggregate(
+        F.zip_with("shingles_a", "shingles_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y
+    )
+    close = _sides(light, _sets(docs, light, size, wide_sketch=True)).where(
+        (100 + percent) * differing <= (100 - percent) * total
     )
-    near = stored(near.select("a", "b", "id_a", "id_b"), "near-pairs")
+    light = stored(close.select(light.columns), "close-pairs")
     shared = F.size(F.array_intersect("shingles_a", "shingles_b")).cast("long")
-    both = _sides(near, _sets(docs, near, size, np.int64))
+    both = _sides(light, _sets(docs, light, size))
     return parked(both.where((100 + percent) * shared >= percent * total).select("a", "b"))
 
 
@@ -175,14 +192,21 @@ def _can_link(percent: int) -> Column:
 
 
 def _spokes(shared: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a class and the hub of one of its prefix shingles."""
-    one, hub = (shared.select([F.col(c).alias(f"{c}_{side}") for c in shared.columns]) for side in "ab")
-    hub = hub.where("key_b = hub_b")
-    pairs = one.where("key_a <> hub_a").join(hub, F.col("shingle_a") == F.col("shingle_b"))
+    """Pairs of a class and the hub of one of its prefix shingles.
+
+    The hub is the class that shares most of its prefix with others: in a group
+    of edited copies the least edited one, which the others are closest to.
+    """
+    central = shared.groupBy("key").agg((F.count(F.lit(1)) / F.max("n")).alias("central"))
+    ranked = shared.join(central, "key")
+    hubs = ranked.groupBy("shingle").agg(F.max(F.struct("central", "key", "n", "place")).alias("hub"))
+    hubs = hubs.select(F.col("shingle").alias("shingle_b"), *[F.col(f"hub.{c}").alias(f"{c}_b") for c in ("key", "n", "place")])
+    one = shared.select([F.col(c).alias(f"{c}_a") for c in shared.columns])
+    pairs = one.join(hubs, F.col("shingle_a") == F.col("shingle_b")).where("key_a <> key_b")
     return pairs.where(_can_link(percent)).select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct()
 
 
-def _open_pairs(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def _open_pairs(shared: DataFrame, classes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs of classes that share a prefix shingle, lie in different groups and may be similar.
 
     Sizes are cut into steps such that similar sets lie in the same or the
@@ -193,7 +217,8 @@ def _open_pairs(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame
         "shingle", "key", "n", "place", F.coalesce("root", "key").alias("root"), step.alias("step")
     )
     split = placed.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    placed = stored(placed.join(split.select("shingle"), "shingle", "left_semi"), "open-shingles")
+    placed = placed.join(split.select("shingle"), "shingle", "left_semi").join(classes.select("key", "sketch"), "key")
+    placed = stored(placed, "open-shingles")
     one, two = (placed.select([F.col(c).alias(f"{c}_{side}") for c in placed.columns]) for side in "ab")
     one = one.withColumn("meets", F.explode(F.array(F.col("step_a"), F.col("step_a") + 1)))
     return (
@@ -202,6 +227,7 @@ def _open_pairs(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame
             (F.col("root_a") != F.col("root_b"))
             & ((F.col("step_a") < F.col("step_b")) | (F.col("key_a") < F.col("key_b")))
             & _can_link(percent)
+            & _near(percent)
         )
         .select(F.col("key_a").alias("a"), F.col("key_b").alias("b"))
         .distinct()
@@ -223,14 +249,14 @@ def similar_groups(
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     often = frequent_shingles(docs, size)
     rows = stored(_profiles(docs, size, percent, often), "shingle-profiles")
-    named = [F.first(c).alias(c) for c in ("n", "first", "second", "third")]
+    named = [F.first(c).alias(c) for c in ("n", "first", "second", "third", "sketch")]
     classes = stored(rows.where("n > 0").groupBy("key").agg(F.min("id").alias("id"), *named), "shingle-classes")
 
     postings = classes.select("key", "n", F.posexplode("first").alias("place", "shingle"))
-    hubs = postings.groupBy("shingle").agg(F.min("key").alias("hub"), F.count(F.lit(1)).alias("classes"))
-    shared = stored(postings.join(hubs.where("classes > 1").drop("classes"), "shingle"), "shared-shingles")
+    several = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("classes")).where("classes > 1")
+    shared = stored(postings.join(several.select("shingle"), "shingle", "left_semi"), "shared-shingles")
     links = _links(_spokes(shared, percent), classes, docs, size, percent)
-    rest = _open_pairs(shared, connected(links), percent)
+    rest = _open_pairs(shared, classes, connected(links), percent)
     groups = connected(links.union(_links(rest, classes, docs, size, percent)))
 
     members = parked(groups.withColumnRenamed("node", "key").join(classes.select("key", "id"), "key"))
