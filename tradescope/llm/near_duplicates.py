@@ -35,6 +35,7 @@ FREQUENT = 0.002
 ORDERS = np.array([0x2545F4914F6CDD1D, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 PROFILE = "key long, n int, first array<int>, second array<smallint>, third array<smallint>, sketch array<long>"
 SKETCH_BITS, WIDE_BITS = 256, 8192
+SLOTS = 1 << 17
 
 
 def _shingle_runs(texts: pa.Array, size: int) -> Iterator[Words]:
@@ -135,7 +136,10 @@ def _sets(docs: DataFrame, pairs: DataFrame, size: int, wide_sketch: bool = Fals
                 yield pa.RecordBatch.from_arrays([keys, _lists(held, np.int64)], ["key", "shingles"])
 
     ids = pairs.select(F.explode(F.array("id_a", "id_b")).alias("id")).distinct()
-    texts = docs.join(ids, "id", "left_semi").select("text")
+    # A bounded list of hash slots drops most other texts before the join would shuffle them.
+    slot = F.pmod(F.xxhash64("id"), F.lit(SLOTS))
+    likely = docs.withColumn("slot", slot).join(F.broadcast(ids.select(slot.alias("slot")).distinct()), "slot", "left_semi")
+    texts = likely.join(ids, "id", "left_semi").select("text")
     return stored(texts.mapInArrow(collect, "key long, shingles array<long>"), "shingle-sets")
 
 
