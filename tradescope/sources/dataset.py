@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -17,29 +16,22 @@ REQUIRED_TABLES = ("tournaments", "worlds", "agents", "agent_stats", "product_st
 COUNT_SCHEMA = StructType([StructField("table", StringType(), False), StructField("rows", LongType(), False)])
 
 
-def configured_folder(spark: SparkSession) -> str | None:
-    """The shared work folder named by ``spark.checkpoint.dir``, if the session has one.
+def configured_folder(spark: SparkSession) -> str:
+    """The shared work folder: ``spark.checkpoint.dir``, or a sub-folder of the warehouse if that is unset.
 
-    A session running in local mode without the setting gets its own scratch
-    folder (a local folder is shared by everything in one process).  On a
-    cluster the setting is never guessed: None is returned.
+    Both are folders that the whole cluster sees.
     """
     sc = spark.sparkContext
     folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not folder and sc.master.startswith("local"):
-        folder = tempfile.mkdtemp(prefix="run-")
-        spark.conf.set("spark.checkpoint.dir", folder)
-    if folder and sc.getCheckpointDir() is None:
+    folder = folder or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/work"
+    if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(folder)
-    return folder.rstrip("/") if folder else None
+    return folder.rstrip("/")
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The shared work folder; jobs that write use a fresh sub-folder of it."""
-    folder = configured_folder(spark)
-    if not folder:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    return folder
+    return configured_folder(spark)
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
