@@ -60,11 +60,11 @@ class LogCompiler:
         Dimension tables (one row per world or agent) feed many branches of
         every fact plan.  A reliable checkpoint in the cluster's checkpoint
         folder computes them once, survives the loss of executors, and keeps
-        the downstream plans short.  Without a checkpoint folder the lazy plan
-        is kept as it is.
+        the downstream plans short.
         """
-        if not self.materialize or configured_folder(df.sparkSession) is None:
+        if not self.materialize:
             return df
+        configured_folder(df.sparkSession)
         df.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             return df.checkpoint(eager=True)
