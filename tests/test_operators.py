@@ -191,3 +191,11 @@ def test_pair_ledger_puts_unsigned_last(spark):
                     {"id": "c", "q": 1, "p": 1.0, "signed_step": 3, "delivery_step": 4}], spark)
     got = [r.id for r in NW.pair_ledger(df).orderBy("position").collect()]
     assert got == ["c", "b", "a"]
+
+
+def test_empty_lists_match_nothing(spark):
+    from tradescope.operators.selection import filter_any
+
+    df = spark.createDataFrame([(1, "a"), (5, "b")], "step int, type string")
+    assert filter_any(df, [{"step": []}]).count() == filter_any(df, [{"type": []}]).count() == 0
+    assert filter_any(df, [{"step": (0, 2)}, {"type": []}]).count() == 1

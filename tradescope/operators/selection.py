@@ -108,12 +108,14 @@ def clause_predicate(clause: Mapping[str, Any]) -> Column:
     pred = F.lit(True)
     for field, spec in clause.items():
         col = F.col(field)
-        if _is_range_field(field):
-            lo, hi = spec
+        values = list(spec)
+        if not values:
+            part = F.lit(False)
+        elif _is_range_field(field):
+            lo, hi = values
             part = col.between(lo, hi)
         else:
-            values = list(spec)
-            part = col.isin(values) if values else F.lit(False)
+            part = col.isin(values)
         pred = pred & F.coalesce(part, F.lit(False))
     return pred
 
