@@ -33,8 +33,10 @@ from tradescope.llm.hashing import NOT_SPACE, Words, byte_runs, hashed_words, lo
 # (shingles per row) / FREQUENT shingles are broadcast, whatever the corpus.
 FREQUENT = 0.002
 ORDERS = np.array([0x2545F4914F6CDD1D, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
-PROFILE = "key long, n int, first array<int>, second array<smallint>, third array<smallint>, sketch array<long>"
-SKETCH_BITS, WIDE_BITS = 256, 8192
+PROFILE = (
+    "key long, n int, first array<long>, end long, second array<int>, third array<int>, sketch array<long>"
+)
+SKETCH_BITS = 256
 SLOTS = 1 << 17
 
 
@@ -64,19 +66,22 @@ def frequent_shingles(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarra
     return values[order], np.log2(table["n"].to_numpy()[order]).astype(np.uint64) + np.uint64(1)
 
 
-def _prefix(own: np.ndarray, order: np.uint64, often: tuple[np.ndarray, np.ndarray], percent: int) -> np.ndarray:
-    """The set's first shingles under one order."""
+def _prefix(
+    own: np.ndarray, order: np.uint64, often: tuple[np.ndarray, np.ndarray], percent: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The set's first shingles under one order, and their ranks in it."""
     values, magnitude = often
     rank = mixed(own * order) >> np.uint64(8)
     if len(values):
         at = np.minimum(np.searchsorted(values, own), len(values) - 1)
         rank |= np.where(values[at] == own, magnitude[at], np.uint64(0)) << np.uint64(56)
     length = len(own) - (percent * len(own) + 99) // 100 + 1
-    return own[np.argsort(rank, kind="stable")[:length]] if len(own) else own
+    first = np.argsort(rank, kind="stable")[: length if len(own) else 0]
+    return own[first], rank[first]
 
 
 def _lists(parts: list[np.ndarray], kind: type) -> pa.Array:
-    """Shingles as lists of shorter hashes; a clash of two only adds a candidate."""
+    """Lists of 64-bit values, as values of a kind that holds them."""
     offsets = np.concatenate([[0], np.cumsum([len(p) for p in parts])])
     values = np.concatenate([*parts, np.zeros(0, np.uint64)])
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values.astype(f"u{np.dtype(kind).itemsize}").view(kind)))
@@ -87,13 +92,13 @@ def _set_key(own: np.ndarray) -> int:
     return int(mixed(own).sum(dtype=np.uint64).view(np.int64)) if len(own) else 0
 
 
-def _sketch(own: np.ndarray, bits: int = SKETCH_BITS) -> np.ndarray:
+def _sketch(own: np.ndarray) -> np.ndarray:
     """One bit for each slot of shingles, set where their number is odd.
 
     Each shingle that only one of two sets has changes one bit, so sketches
     differ in at most as many bits as the sets in shingles.
     """
-    odd = np.bincount((own & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    odd = np.bincount((own & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.uint64)
 
 
@@ -108,23 +113,28 @@ def _profiles(docs: DataFrame, size: int, percent: int, often) -> DataFrame:
                 bounds = zip(found.bounds[:-1], found.bounds[1:], strict=True)
                 sets = [np.unique(found.hashes[begin:end]) for begin, end in bounds]
                 prefixes = [[_prefix(s, order, shared.value, percent) for s in sets] for order in ORDERS]
+                ends = [int(ranks[-1]) if len(ranks) else 0 for _, ranks in prefixes[0]]
+                # The upper half of a rank keeps the order; ranks that fall together only add candidates.
+                second, third = ([np.unique(ranks >> np.uint64(32)) for _, ranks in prefix] for prefix in prefixes[1:])
                 columns = [
                     batch.column(0).slice(row, len(sets)),
                     pa.array([_set_key(s) for s in sets], pa.int64()),
                     pa.array([len(s) for s in sets], pa.int32()),
-                    _lists(prefixes[0], np.int32),
-                    _lists(prefixes[1], np.int16),
-                    _lists(prefixes[2], np.int16),
+                    _lists([first for first, _ in prefixes[0]], np.int64),
+                    pa.array(ends, pa.int64()),
+                    _lists(second, np.int32),
+                    _lists(third, np.int32),
                     _lists([_sketch(s) for s in sets], np.int64),
                 ]
                 row += len(sets)
-                yield pa.RecordBatch.from_arrays(columns, ["id", "key", "n", "first", "second", "third", "sketch"])
+                names = ["id", "key", "n", "first", "end", "second", "third", "sketch"]
+                yield pa.RecordBatch.from_arrays(columns, names)
 
     return docs.mapInArrow(profile, f"id {docs.schema[0].dataType.simpleString()}, {PROFILE}")
 
 
-def _sets(docs: DataFrame, pairs: DataFrame, size: int, wide_sketch: bool = False) -> DataFrame:
-    """The whole shingle sets of the classes in `pairs`, or wide sketches of them."""
+def _sets(docs: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
+    """The whole shingle sets of the classes in `pairs`."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,8 +142,7 @@ def _sets(docs: DataFrame, pairs: DataFrame, size: int, wide_sketch: bool = Fals
                 bounds = zip(found.bounds[:-1], found.bounds[1:], strict=True)
                 sets = [np.unique(found.hashes[begin:end]) for begin, end in bounds]
                 keys = pa.array([_set_key(s) for s in sets], pa.int64())
-                held = [_sketch(s, WIDE_BITS) for s in sets] if wide_sketch else sets
-                yield pa.RecordBatch.from_arrays([keys, _lists(held, np.int64)], ["key", "shingles"])
+                yield pa.RecordBatch.from_arrays([keys, _lists(sets, np.int64)], ["key", "shingles"])
 
     ids = pairs.select(F.explode(F.array("id_a", "id_b")).alias("id")).distinct()
     # A bounded list of hash slots drops most other texts before the join would shuffle them.
@@ -160,25 +169,30 @@ def _near(percent: int) -> Column:
     return (100 + percent) * sum(bits[1:], bits[0]) <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
 
 
+def _room(order: str, percent: int) -> Column:
+    """Whether the prefixes of a and b under an order share ranks and leave room for a link.
+
+    The ranks are sorted. What lies before the end of both prefixes and is in
+    one of them only, is in one of the sets only.
+    """
+    a, b = F.col(f"{order}_a"), F.col(f"{order}_b")
+    end = F.least(F.element_at(a, -1), F.element_at(b, -1))
+    own, other, shared = (F.size(F.filter(x, lambda rank: rank < end)) for x in (a, b, F.array_intersect(a, b)))
+    differing = own + other - 2 * shared
+    return F.arrays_overlap(a, b) & ((100 + percent) * differing <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
+
+
 def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs that reach the similarity.
 
-    Sketches and the prefixes under the other orders rule out most pairs, and
-    wide sketches most pairs of long texts. Whole sets are built and compared
-    only for the rest.
+    Sketches and the prefixes under the other orders rule out most pairs.
+    Whole sets are built and compared only for the rest.
     """
-    light = _sides(pairs, classes.drop("first")).where(
-        _near(percent) & F.arrays_overlap("second_a", "second_b") & F.arrays_overlap("third_a", "third_b")
+    light = _sides(pairs, classes.drop("first", "end")).where(
+        _near(percent) & _room("second", percent) & _room("third", percent)
     )
     light = stored(light.select("a", "b", "id_a", "id_b", "n_a", "n_b"), "candidate-pairs")
     total = F.col("n_a") + F.col("n_b")
-    differing = F.aggregate(
-        F.zip_with("shingles_a", "shingles_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y
-    )
-    close = _sides(light, _sets(docs, light, size, wide_sketch=True)).where(
-        (100 + percent) * differing <= (100 - percent) * total
-    )
-    light = stored(close.select(light.columns), "close-pairs")
     shared = F.size(F.array_intersect("shingles_a", "shingles_b")).cast("long")
     both = _sides(light, _sets(docs, light, size))
     return parked(both.where((100 + percent) * shared >= percent * total).select("a", "b"))
@@ -210,6 +224,21 @@ def _spokes(shared: DataFrame, percent: int) -> DataFrame:
     return pairs.where(_can_link(percent)).select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct()
 
 
+def _prefixes_near(percent: int) -> Column:
+    """Whether the prefixes of a and b leave room for a link.
+
+    Of the set whose prefix ends first, every prefix shingle that the other
+    prefix lacks is missing in the other set. Of the other set, that holds up
+    to the last shared shingle.
+    """
+    differing = -2 * F.col("shared")
+    for side, other in ("ab", "ba"):
+        n, end, last = (F.col(f"{c}_{side}") for c in ("n", "end", "last"))
+        length = n - F.floor((percent * n + 99) / 100) + 1
+        differing += F.when(end <= F.col(f"end_{other}"), length).otherwise(last + 1)
+    return (100 + percent) * differing <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
+
+
 def _open_pairs(shared: DataFrame, classes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs of classes that share a prefix shingle, lie in different groups and may be similar.
 
@@ -221,21 +250,25 @@ def _open_pairs(shared: DataFrame, classes: DataFrame, groups: DataFrame, percen
         "shingle", "key", "n", "place", F.coalesce("root", "key").alias("root"), step.alias("step")
     )
     split = placed.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    placed = placed.join(split.select("shingle"), "shingle", "left_semi").join(classes.select("key", "sketch"), "key")
+    placed = placed.join(split.select("shingle"), "shingle", "left_semi").join(classes.select("key", "end"), "key")
     placed = stored(placed, "open-shingles")
     one, two = (placed.select([F.col(c).alias(f"{c}_{side}") for c in placed.columns]) for side in "ab")
     one = one.withColumn("meets", F.explode(F.array(F.col("step_a"), F.col("step_a") + 1)))
-    return (
+    found = (
         one.join(two, (F.col("shingle_a") == F.col("shingle_b")) & (F.col("meets") == F.col("step_b")))
         .where(
             (F.col("root_a") != F.col("root_b"))
             & ((F.col("step_a") < F.col("step_b")) | (F.col("key_a") < F.col("key_b")))
-            & _can_link(percent)
-            & _near(percent)
+            & _alike(F.col("n_a"), F.col("n_b"), percent)
+        )
+        .groupBy(F.col("key_a").alias("a"), F.col("key_b").alias("b"))
+        .agg(
+            F.count(F.lit(1)).alias("shared"),
+            *[F.max(f"place_{side}").alias(f"last_{side}") for side in "ab"],
+            *[F.first(f"{c}_{side}").alias(f"{c}_{side}") for c in ("n", "end") for side in "ab"],
         )
-        .select(F.col("key_a").alias("a"), F.col("key_b").alias("b"))
-        .distinct()
     )
+    return found.where(_prefixes_near(percent)).select("a", "b")
 
 
 def similar_groups(
@@ -253,7 +286,7 @@ def similar_groups(
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     often = frequent_shingles(docs, size)
     rows = stored(_profiles(docs, size, percent, often), "shingle-profiles")
-    named = [F.first(c).alias(c) for c in ("n", "first", "second", "third", "sketch")]
+    named = [F.first(c).alias(c) for c in ("n", "first", "end", "second", "third", "sketch")]
     classes = stored(rows.where("n > 0").groupBy("key").agg(F.min("id").alias("id"), *named), "shingle-classes")
 
     postings = classes.select("key", "n", F.posexplode("first").alias("place", "shingle"))
