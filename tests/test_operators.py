@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tradescope.constants import EVENTS
-from tradescope.functions.columns import python_literal_to_json, relative_time, short_type
+from tradescope.functions.columns import integral_field, json_object, python_literal_to_json, relative_time, short_type
 from tradescope.functions.ranking import global_position
 from tradescope.operators import contracts as C
 from tradescope.operators import negotiations as N
@@ -199,3 +201,53 @@ def test_empty_lists_match_nothing(spark):
     df = spark.createDataFrame([(1, "a"), (5, "b")], "step int, type string")
     assert filter_any(df, [{"step": []}]).count() == filter_any(df, [{"type": []}]).count() == 0
     assert filter_any(df, [{"step": (0, 2)}, {"type": []}]).count() == 1
+
+
+def test_json_objects_are_told_from_other_text(spark):
+    # Made-up documents, some of them damaged on purpose.
+    good = ['{"n_steps": 4}', '{"x": [NaN, NaN], "n_steps": 4}', '{"x": 1, "x": 2, "n_steps": 4}', '{"a": -Infinity, "n_steps": 4.0}']
+    bad = ['{"n_steps": 4} xx', '{"n_steps": 4}, {}', '{"n_steps": 4', "[4]", "null", ""]
+    df = spark.createDataFrame([(b, b in good) for b in good + bad], "body string, good boolean")
+    parsed = df.select("good", json_object(F.col("body")).isNotNull().alias("valid"), integral_field(F.col("body"), "n_steps").alias("n"))
+    for row in parsed.collect():
+        assert row.valid == row.good and (row.n == 4 or not row.good)
+    odd = spark.createDataFrame([('{"n_steps": "4"}',), ('{"n_steps": 4.5}',), ('{"n_steps": 1e300}',), ("{}",)], ["body"])
+    assert [r.n for r in odd.select(integral_field(F.col("body"), "n_steps").alias("n")).collect()] == [None] * 4
+
+
+def test_literals_with_quotes_in_names(spark):
+    # Made-up names as Python prints them: with an apostrophe, with both quotes, and with an escaped character.
+    offers = {"O'x": [(1, 2, 3.0)], "a'\"b": [(4, 5, 6.0), None], "c\x07(d)": [], "e\\\\x41": None}
+    df = spark.createDataFrame([(repr(offers),)], ["offers"])
+    m = df.select(F.from_json(python_literal_to_json(F.col("offers")), "map<string,array<array<double>>>").alias("m")).first().m
+    assert m == {"O'x": [[1.0, 2.0, 3.0]], "a'\"b": [[4.0, 5.0, 6.0], None], "c\x07(d)": [], "e\\\\x41": None}
+
+
+def test_terms_that_are_no_numbers_are_null(spark):
+    df = spark.createDataFrame([("(3, nan, 4)",)], ["a"])
+    assert df.select(N.agreement_terms(F.col("a")).alias("t")).first().t == [3.0, None, 4.0]
+
+
+def test_configs_flatten_at_any_depth(spark):
+    body = {"deep": 1}
+    for level in range(6):
+        body = {"info": body, f"k{level}": level, "name": "dropped"}
+    df = spark.createDataFrame([(json.dumps(body),)], ["body"])
+    flat = df.select(flatten_config(F.from_json("body", "map<string,string>")).alias("f")).first().f
+    assert flat == {"deep": "1"} | {f"k{level}": str(level) for level in range(6)}
+
+
+def test_global_position_of_many_rows(spark):
+    df = spark.range(0, 3_000_000, numPartitions=8).select(F.xxhash64("id").alias("k"), F.repeat(F.lit("x"), 20).alias("payload"))
+    got = global_position(df, [F.col("k")], "pos").agg(F.countDistinct("pos"), F.min("pos"), F.max("pos")).first()
+    assert tuple(got) == (3_000_000, 1, 3_000_000)
+
+
+def test_default_question_counts_a_contract_once(spark):
+    from tradescope.plans.jobs import EXPLORE_QUERY
+    from tradescope.sources.dataset import sql_explore
+
+    contracts = spark.sql("SELECT 't' tournament, 'w' world, 1 product, 'c' id, 2 quantity, 3.0D unit_price")
+    breaches = spark.sql("SELECT 't' tournament, 'w' world, 'c' contract, explode(array('b1', 'b2', 'b2')) id")
+    row = sql_explore(spark, {"contracts": contracts, "breaches": breaches}, EXPLORE_QUERY).first()
+    assert (row.n_contracts, row.quantity, row.value, row.n_breaches) == (1, 2, 6.0, 2)

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A string in single or double quotes with backslash escapes, or the text up to the next one.
+_LITERAL_PIECE = r"""'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+"|[^'"]++"""
 _NUMBER = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?"
 
 
@@ -33,9 +35,10 @@ def short_type(type_name: Column) -> Column:
 def python_literal_to_json(text: Column) -> Column:
     """Rewrite a Python literal (tuples, lists, dicts, None) as JSON text.
 
-    The text is split on single quotes; only the pieces outside quotes are
-    rewritten, so names that contain '(' or 'None' survive.  Strings stay in
-    single quotes, which Spark's JSON reader accepts.  Nothing is evaluated.
+    The text is cut into quoted strings and the pieces between them. Only the
+    pieces are rewritten, so names that contain '(' or 'None' survive. Strings
+    keep their quotes, single or double, both of which Spark's JSON reader
+    accepts. Nothing is evaluated.
     """
 
     def outside(piece: Column) -> Column:
@@ -46,32 +49,29 @@ def python_literal_to_json(text: Column) -> Column:
         piece = F.replace(piece, F.lit("False"), F.lit("false"))
         return F.regexp_replace(piece, r"\bnan\b", "NaN")
 
-    pieces = F.split(text, "'")
-    rewritten = F.transform(pieces, lambda p, i: F.when(i % 2 == 0, outside(p)).otherwise(p))
-    return F.array_join(rewritten, "'")
+    def quoted(piece: Column) -> Column:
+        return F.regexp_replace(piece, r"(?<!\\)((?:\\\\)*)\\x", r"$1\\u00")
 
+    pieces = F.regexp_extract_all(text, F.lit(_LITERAL_PIECE), 0)
+    return F.array_join(F.transform(pieces, lambda p: F.when(p.rlike("^['\"]"), quoted(p)).otherwise(outside(p))), "")
 
-def json_without_bare_nan(body: Column) -> Column:
-    """JSON text with bare NaN / Infinity numbers replaced by null, for strict parsers."""
-    return F.regexp_replace(body, r"([:\[,]\s*)-?(NaN|Infinity)(\s*[,\]}])", "$1null$3")
 
+def json_object(body: Column) -> Column:
+    """The fields of a JSON object as texts, or null if the body is anything but one valid object.
 
-def strict_json(body: Column) -> Column:
-    """VARIANT of a JSON body, or null if it is not valid JSON (a bare NaN counts as a number)."""
-    return F.try_parse_json(json_without_bare_nan(body))
-
-
-def is_json_object(variant: Column) -> Column:
-    """True if a VARIANT holds a JSON object."""
-    return F.coalesce(F.schema_of_variant(variant).startswith("OBJECT"), F.lit(False))
+    Bare NaN and Infinity count as numbers, and keys may repeat. The body is
+    parsed inside another object, since text after its end would be ignored
+    otherwise.
+    """
+    wrapped = F.concat(F.lit('{"body":'), body, F.lit("}"))
+    parsed = F.from_json(wrapped, "map<string,map<string,string>>", {"allowSingleQuotes": "false"})
+    return F.try_element_at(parsed, F.lit("body"))
 
 
-def integral_field(variant: Column, field: str) -> Column:
-    """Integer value of a top-level JSON field, or null if absent or not an integral number."""
-    value = F.try_variant_get(variant, f"$.{field}", "double")
-    kind = F.schema_of_variant(F.try_variant_get(variant, f"$.{field}", "variant"))
-    numeric = kind.rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL.*|DOUBLE|FLOAT)$")
-    return F.when(numeric & (value == F.floor(value)), value.cast("int"))
+def integral_field(body: Column, field: str) -> Column:
+    """Integer value of a top-level field of a JSON object, or null if absent or not an integral number."""
+    value = F.from_json(body, f"`{field}` double")[field]
+    return F.when(value == F.floor(value), value.try_cast("int"))
 
 
 def cell_number(cell: Column) -> Column:

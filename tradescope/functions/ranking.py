@@ -13,10 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradescope.sources.dataset import shared_folder
+
 
 def global_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Add a 1-based position of each row in the total order `order` (ties broken by the keys given)."""
-    ranged = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id())
+    shared_folder(df.sparkSession)
+    # Computed once: a second run of the range partitioning may cut the rows elsewhere.
+    ranged = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

@@ -21,12 +21,11 @@ from tradescope.constants import (
 )
 from tradescope.functions.columns import (
     integral_field,
-    is_json_object,
+    json_object,
     last_segment,
     least_number,
     nan_to_null,
     short_type,
-    strict_json,
 )
 from tradescope.functions.ranking import global_position
 from tradescope.operators.runs import assigned_worlds, documents, folder_flags, tournament_folders
@@ -90,32 +89,31 @@ def build_config_groups(runs: DataFrame, json_docs: DataFrame) -> DataFrame:
     ).distinct()
 
 
-_ENTRY_TYPE = "array<struct<key:string,value:string>>"
+def _kept(entries: Column) -> Column:
+    """Config entries without the ignored keys."""
+    return F.filter(entries, lambda e: ~e["key"].isin(*IGNORED_CONFIG_KEYS))
 
 
-def _flat_entries(config: Column, depth: int) -> Column:
-    """Entries of a config map in document order, nested parameter objects hoisted in place."""
-    ignored = F.array(*[F.lit(k) for k in IGNORED_CONFIG_KEYS])
-    nested = F.array(*[F.lit(k) for k in NESTED_CONFIG_KEYS])
-    kept = F.filter(F.map_entries(config), lambda e: ~F.array_contains(ignored, e["key"]))
+def _hoisted(entries: Column) -> Column:
+    """Config entries with each nested parameter object replaced by its own entries, one level deep."""
 
     def expand(e: Column) -> Column:
-        leaf = F.array(F.struct(e["key"].alias("key"), e["value"].alias("value")))
-        if depth == 0:
-            return leaf
-        inner = _flat_entries(F.from_json(e["value"], "map<string,string>"), depth - 1)
-        empty = F.filter(leaf, lambda _: F.lit(False))
-        return F.when(F.array_contains(nested, e["key"]), F.coalesce(inner, empty)).otherwise(leaf)
+        leaf = F.array(e)
+        inner = F.map_entries(F.from_json(e["value"], "map<string,string>"))
+        return F.when(e["key"].isin(*NESTED_CONFIG_KEYS), F.coalesce(inner, F.filter(leaf, lambda _: F.lit(False)))).otherwise(leaf)
 
-    return F.flatten(F.transform(kept, expand))
+    return F.flatten(F.transform(_kept(entries), expand))
 
 
-def flatten_config(config: Column, depth: int = 4) -> Column:
+def flatten_config(config: Column) -> Column:
     """A config object flattened: nested parameter keys merged without prefix, later keys winning.
 
-    Returns map<string,string> whose values are the JSON text of the values.
+    Objects may nest to any depth; it is at most the number of times that the
+    text names a nested key.  Returns map<string,string> whose values are the
+    JSON text of the values.
     """
-    entries = _flat_entries(config, depth)
+    levels = F.regexp_count(F.to_json(config), F.lit("|".join(NESTED_CONFIG_KEYS)))
+    entries = _kept(F.aggregate(F.array_repeat(F.lit(0), levels), F.map_entries(config), lambda found, _: _hoisted(found)))
     keys = F.transform(entries, lambda e: e["key"])
     last_wins = F.filter(
         entries, lambda e, i: F.array_position(F.reverse(keys), e["key"]) == F.size(entries) - i
@@ -152,19 +150,19 @@ def world_documents(log_files: DataFrame, json_docs: DataFrame) -> DataFrame:
         folder_flags(log_files)
         .join(info, "folder", "left")
         .join(agents, "folder", "left")
-        .withColumn("info_v", strict_json(F.col("info_body")))
-        .withColumn("agents_v", strict_json(F.col("agents_body")))
+        .withColumn("info_v", json_object(F.col("info_body")))
+        .withColumn("agents_v", json_object(F.col("agents_body")))
     )
 
 
 def _reason(docs: DataFrame) -> Column:
-    info_ok = is_json_object(F.col("info_v")) & integral_field(F.col("info_v"), "n_steps").isNotNull()
+    info_ok = F.col("info_v").isNotNull() & integral_field(F.col("info_body"), "n_steps").isNotNull()
     return (
         F.when(~F.coalesce(F.col("has_stats"), F.lit(False)), F.lit("no_stats"))
         .when(F.col("info_body").isNull(), F.lit("no_info"))
         .when(~info_ok, F.lit("bad_info"))
         .when(F.col("agents_body").isNull(), F.lit("no_agents"))
-        .when(~is_json_object(F.col("agents_v")), F.lit("bad_agents"))
+        .when(F.col("agents_v").isNull(), F.lit("bad_agents"))
     )
 
 
@@ -191,7 +189,7 @@ def world_candidates(
         "path",
         "tournament_path",
         _reason(joined).alias("reason"),
-        integral_field(F.col("info_v"), "n_steps").alias("n_steps"),
+        integral_field(F.col("info_body"), "n_steps").alias("n_steps"),
         "agents_body",
         "info_body",
         *[c for c in ("lists_contracts", "lists_full_info", "lists_negotiations", "lists_breaches")],

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradescope.functions.columns import python_literal_to_json, relative_time, step_or_null
+from tradescope.functions.columns import nan_to_null, python_literal_to_json, relative_time, step_or_null
 
 NEGOTIATION_COLUMNS = (
     "tournament", "world", "id", "buyer", "seller", "caller", "buyer_type", "seller_type", "product", "rounds",
@@ -34,7 +34,8 @@ def agreement_terms(agreement: Column) -> Column:
     """An agreement '(q, t, p)' as array<double>; null, blank or 'none' (any case) give null."""
     trimmed = F.trim(agreement)
     missing = agreement.isNull() | (trimmed == "") | (F.lower(trimmed) == "none")
-    return F.when(~missing, F.from_json(python_literal_to_json(trimmed), "array<double>"))
+    terms = F.from_json(python_literal_to_json(trimmed), "array<double>")
+    return F.when(~missing, F.transform(terms, nan_to_null))
 
 
 def _non_negative(x: Column) -> Column:
@@ -65,7 +66,7 @@ def build_negotiations(negotiation_log: DataFrame, context: DataFrame) -> DataFr
     q_lo, q_hi = _issue_bounds(F.col("issues"), 0)
     t_lo, t_hi = _issue_bounds(F.col("issues"), 1)
     p_lo, p_hi = _issue_bounds(F.col("issues"), 2)
-    delivery = _non_negative(F.get(terms, 1)).cast("int")
+    delivery = _non_negative(F.get(terms, 1)).try_cast("int")
     roster = F.col("roster")
     return rows.select(
         "folder",
@@ -83,14 +84,14 @@ def build_negotiations(negotiation_log: DataFrame, context: DataFrame) -> DataFr
         relative_time(step, n_steps).alias("relative_time"),
         F.col("timedout").cast("boolean").alias("timedout"),
         F.col("broken").cast("boolean").alias("broken"),
-        _non_negative(F.get(terms, 0)).cast("bigint").alias("quantity"),
+        _non_negative(F.get(terms, 0)).try_cast("bigint").alias("quantity"),
         delivery.alias("delivery_step"),
         _non_negative(F.get(terms, 2)).alias("unit_price"),
         relative_time(delivery, n_steps).alias("delivery_relative_time"),
-        q_lo.cast("bigint").alias("min_quantity"),
-        q_hi.cast("bigint").alias("max_quantity"),
-        t_lo.cast("int").alias("min_delivery_step"),
-        t_hi.cast("int").alias("max_delivery_step"),
+        q_lo.try_cast("bigint").alias("min_quantity"),
+        q_hi.try_cast("bigint").alias("max_quantity"),
+        t_lo.try_cast("int").alias("min_delivery_step"),
+        t_hi.try_cast("int").alias("max_delivery_step"),
         p_lo.alias("min_unit_price"),
         p_hi.alias("max_unit_price"),
         F.from_json(python_literal_to_json(F.col("offers")), "map<string,array<array<double>>>").alias("offers_map"),
@@ -133,7 +134,7 @@ def build_offers(negotiations: DataFrame) -> DataFrame:
     )
     sender = F.col("o.sender")
     receiver = F.when(sender == F.col("buyer"), F.col("seller")).otherwise(F.col("buyer"))
-    delivery = F.get(F.col("o.terms"), 1).cast("int")
+    delivery = nan_to_null(F.get(F.col("o.terms"), 1)).try_cast("int")
     return exploded.select(
         "tournament",
         "world",
@@ -148,9 +149,9 @@ def build_offers(negotiations: DataFrame) -> DataFrame:
         "step",
         "relative_time",
         "product",
-        F.get(F.col("o.terms"), 0).cast("bigint").alias("quantity"),
+        nan_to_null(F.get(F.col("o.terms"), 0)).try_cast("bigint").alias("quantity"),
         delivery.alias("delivery_step"),
-        F.get(F.col("o.terms"), 2).alias("unit_price"),
+        nan_to_null(F.get(F.col("o.terms"), 2)).alias("unit_price"),
         relative_time(delivery, F.col("n_steps")).alias("delivery_relative_time"),
         "timedout",
         "broken",

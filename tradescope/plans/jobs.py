@@ -126,9 +126,9 @@ SELECT c.tournament, c.world, c.product,
        COUNT(*) AS n_contracts,
        SUM(c.quantity) AS quantity,
        SUM(c.quantity * c.unit_price) AS value,
-       COUNT(b.id) AS n_breaches
+       COALESCE(SUM(b.n), 0) AS n_breaches
 FROM contracts c
-LEFT JOIN (SELECT DISTINCT tournament, world, contract, id FROM breaches) b
+LEFT JOIN (SELECT tournament, world, contract, COUNT(DISTINCT id) AS n FROM breaches GROUP BY ALL) b
   ON b.tournament = c.tournament AND b.world = c.world AND b.contract = c.id
 GROUP BY c.tournament, c.world, c.product
 """

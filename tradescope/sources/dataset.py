@@ -91,7 +91,7 @@ def write_dataset(
         if partition_by and partition_by in df.columns:
             writer = writer.partitionBy(partition_by)
         writer.parquet(path)
-        rows = spark.read.parquet(path).count()
+        rows = spark.read.schema(df.schema).parquet(path).count()
         if rows == 0:
             _remove_own_output(spark, path)
         return rows
@@ -106,7 +106,10 @@ def load_dataset(spark: SparkSession, source: str, names: tuple[str, ...]) -> di
     for name in names:
         path = f"{source}/{name}"
         if path_exists(spark, path):
-            tables[name] = spark.read.parquet(path)
+            found = spark.read.parquet(path).schema
+            # Folder names are text: a tournament called 007 must not become the number 7.
+            fields = [StructField(f.name, StringType()) if f.name == "tournament" else f for f in found]
+            tables[name] = spark.read.schema(StructType(fields)).parquet(path)
     missing = [t for t in REQUIRED_TABLES if t not in tables]
     if missing:
         raise FileNotFoundError(f"{source} is not a compiled dataset; missing tables {missing}")
