@@ -55,8 +55,8 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
 
-def _remove_own_output(spark: SparkSession, path: str) -> None:
-    """Remove a folder this process has just written (used for empty tables only)."""
+def remove_own_output(spark: SparkSession, path: str) -> None:
+    """Remove a folder this process has just written and nothing reads any more."""
     p, fs = _hadoop_path(spark, path)
     fs.delete(p, True)
 
@@ -93,7 +93,7 @@ def write_dataset(
         writer.parquet(path)
         rows = spark.read.schema(df.schema).parquet(path).count()
         if rows == 0:
-            _remove_own_output(spark, path)
+            remove_own_output(spark, path)
         return rows
 
     counts = _in_parallel({name: (lambda n=name, d=df: write(n, d)) for name, df in tables.items()}, parallelism)
