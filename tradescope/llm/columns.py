@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradescope.sources.dataset import fresh_folder, shared_folder
+from tradescope.sources.dataset import fresh_folder, remove_own_output, shared_folder
 
 # ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACE = r"\x20\x09-\x0D"
@@ -42,7 +45,22 @@ def parked(df: DataFrame) -> DataFrame:
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write a large table to a fresh folder of the shared work folder and read it back."""
-    spark = df.sparkSession
-    folder = fresh_folder(spark, purpose)
+    return _written(df, fresh_folder(df.sparkSession, purpose))
+
+
+@contextmanager
+def briefly_stored(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """As `stored`, but the table is removed at the end of the block.
+
+    What the block makes of the table must be stored or parked before that.
+    """
+    folder = fresh_folder(df.sparkSession, purpose)
+    try:
+        yield _written(df, folder)
+    finally:
+        remove_own_output(df.sparkSession, folder)
+
+
+def _written(df: DataFrame, folder: str) -> DataFrame:
     df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

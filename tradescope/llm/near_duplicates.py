@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradescope.llm.columns import parked, stored
+from tradescope.llm.columns import briefly_stored, parked, stored
 from tradescope.llm.components import connected
 from tradescope.llm.hashing import NOT_SPACE, Words, byte_runs, hashed_words, lower_ascii, mixed, shingles
 
@@ -37,6 +37,7 @@ PROFILE = (
     "key long, n int, first array<long>, end long, second array<int>, third array<int>, sketch array<long>"
 )
 SKETCH_BITS = 256
+RANGE_STEPS = 4
 SLOTS = 1 << 17
 
 
@@ -149,7 +150,7 @@ def _sets(docs: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
     slot = F.pmod(F.xxhash64("id"), F.lit(SLOTS))
     likely = docs.withColumn("slot", slot).join(F.broadcast(ids.select(slot.alias("slot")).distinct()), "slot", "left_semi")
     texts = likely.join(ids, "id", "left_semi").select("text")
-    return stored(texts.mapInArrow(collect, "key long, shingles array<long>"), "shingle-sets")
+    return texts.mapInArrow(collect, "key long, shingles array<long>")
 
 
 def _alike(n: Column, m: Column, percent: int) -> Column:
@@ -194,8 +195,9 @@ def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, per
     light = stored(light.select("a", "b", "id_a", "id_b", "n_a", "n_b"), "candidate-pairs")
     total = F.col("n_a") + F.col("n_b")
     shared = F.size(F.array_intersect("shingles_a", "shingles_b")).cast("long")
-    both = _sides(light, _sets(docs, light, size))
-    return parked(both.where((100 + percent) * shared >= percent * total).select("a", "b"))
+    with briefly_stored(_sets(docs, light, size), "shingle-sets") as sets:
+        both = _sides(light, sets)
+        return parked(both.where((100 + percent) * shared >= percent * total).select("a", "b"))
 
 
 def _can_link(percent: int) -> Column:
@@ -239,27 +241,51 @@ def _prefixes_near(percent: int) -> Column:
     return (100 + percent) * differing <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
 
 
+def _size_range(n: Column, percent: int) -> Column:
+    """Number of the size range that n lies in; similar sets lie in the same or in neighbouring ranges."""
+    return F.floor(F.log(n.cast("double")) / float(RANGE_STEPS * np.log(100 / percent)) + 1e-9).cast("int")
+
+
+def _postings(classes: DataFrame, percent: int) -> DataFrame:
+    """Prefix shingles of all classes, each named together with a size range.
+
+    So classes of unlike sizes never meet, however many shingles they share by
+    chance. A class counts in its own range, and in the next one if similar sets
+    may lie there. Two similar sets then meet in the range of the larger one,
+    which is the only range where one of them is at home and both are present.
+    """
+    home, reach = _size_range(F.col("n"), percent), _size_range(F.col("n") * 100 / percent, percent)
+    ranges = F.when(reach > home, F.array(home, home + 1)).otherwise(F.array(home))
+    placed = classes.select("key", "n", "first", F.posexplode(ranges).alias("beyond", "range"))
+    exploded = placed.select("key", "n", "beyond", "range", F.posexplode("first").alias("place", "shingle"))
+    return exploded.select(
+        "key", "n", "place", (F.col("beyond") == 0).alias("home"), F.xxhash64("shingle", "range").alias("shingle")
+    )
+
+
 def _open_pairs(shared: DataFrame, classes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs of classes that share a prefix shingle, lie in different groups and may be similar.
 
-    Sizes are cut into steps such that similar sets lie in the same or the
-    next one, so a class only meets classes of like size.
+    Copies of one text with too many edits each share shingles without being
+    similar, so the join itself compares sketches and passes few such pairs on.
     """
-    step = F.floor(F.log(F.col("n").cast("double")) / float(np.log(100 / percent)) + 1e-9).cast("int")
     placed = shared.join(groups.withColumnRenamed("node", "key"), "key", "left").select(
-        "shingle", "key", "n", "place", F.coalesce("root", "key").alias("root"), step.alias("step")
+        "shingle", "key", "n", "place", "home", F.coalesce("root", "key").alias("root")
     )
     split = placed.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    placed = placed.join(split.select("shingle"), "shingle", "left_semi").join(classes.select("key", "end"), "key")
+    placed = placed.join(split.select("shingle"), "shingle", "left_semi").join(
+        classes.select("key", "end", "sketch"), "key"
+    )
     placed = stored(placed, "open-shingles")
     one, two = (placed.select([F.col(c).alias(f"{c}_{side}") for c in placed.columns]) for side in "ab")
-    one = one.withColumn("meets", F.explode(F.array(F.col("step_a"), F.col("step_a") + 1)))
     found = (
-        one.join(two, (F.col("shingle_a") == F.col("shingle_b")) & (F.col("meets") == F.col("step_b")))
+        one.join(two, F.col("shingle_a") == F.col("shingle_b"))
         .where(
             (F.col("root_a") != F.col("root_b"))
-            & ((F.col("step_a") < F.col("step_b")) | (F.col("key_a") < F.col("key_b")))
+            & (F.col("key_a") < F.col("key_b"))
+            & (F.col("home_a") | F.col("home_b"))
             & _alike(F.col("n_a"), F.col("n_b"), percent)
+            & _near(percent)
         )
         .groupBy(F.col("key_a").alias("a"), F.col("key_b").alias("b"))
         .agg(
@@ -285,12 +311,15 @@ def similar_groups(
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     often = frequent_shingles(docs, size)
-    rows = stored(_profiles(docs, size, percent, often), "shingle-profiles")
     named = [F.first(c).alias(c) for c in ("n", "first", "end", "second", "third", "sketch")]
-    classes = stored(rows.where("n > 0").groupBy("key").agg(F.min("id").alias("id"), *named), "shingle-classes")
-
-    postings = classes.select("key", "n", F.posexplode("first").alias("place", "shingle"))
-    several = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("classes")).where("classes > 1")
+    with briefly_stored(_profiles(docs, size, percent, often), "shingle-profiles") as profiles:
+        rows = stored(profiles.select("id", "key", "n"), "shingle-rows")
+        found = profiles.where("n > 0").groupBy("key").agg(F.min("id").alias("id"), *named)
+        classes = stored(found, "shingle-classes")
+
+    postings = _postings(classes, percent)
+    several = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("classes"), F.max("home").alias("home"))
+    several = several.where("classes > 1 and home")
     shared = stored(postings.join(several.select("shingle"), "shingle", "left_semi"), "shared-shingles")
     links = _links(_spokes(shared, percent), classes, docs, size, percent)
     rest = _open_pairs(shared, classes, connected(links), percent)
