@@ -27,6 +27,9 @@ def texts():
         out.append(f"{passage} {prose(rng, 8)}")
     group = prose(rng, 150)
     out += [edited(rng, group, rng.randint(0, 6)) for _ in range(120)] + [group.upper(), group.replace(" ", "\n")]
+    # Each text links with slightly longer ones, so the chain leads through several ranges of sizes.
+    growing = prose(rng, 90).split()
+    out += [" ".join(growing[:n]) for n in range(12, 90, 2)]
     out += ["a b c d", "a b c e", "A\tB  c d", "one two", "one two", "one two three"]
     return out
 
