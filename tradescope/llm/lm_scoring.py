@@ -5,122 +5,190 @@ one on all documents. They share one vocabulary, the words of all documents. A
 text's score is its loss per token under the target model minus that under the
 background model: the lower, the more it reads like the target.
 
-Words and pairs are counted in tables of fixed size, addressed by hashes. Each
-task counts its rows and sends its tables in slices; each slice is summed in a
-stream, so no task holds more than one slice of one other task. Counts cover
-every document.
+Every word and every pair of neighbours has a count of its own, named by a
+64-bit hash. Texts are handled in runs of a few megabytes. A run sends each of
+its words and pairs once, cut into ranges of hashes. The counts of a range are
+summed over all runs, and each run gets back the sums for what it sent. So no
+task holds more than one range or one run, and a frequent word weighs no more
+than a rare one.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from tradescope.llm.hashing import FACTORS, WORD_BYTES, byte_runs, hashed_words, lower_ascii
+from tradescope.llm.columns import briefly_stored, stored
+from tradescope.llm.hashing import FACTORS, RUN_BYTES, WORD_BYTES, byte_runs, hashed_words, lower_ascii, mixed
 
-WORD_SLOTS = 1 << 18
-PAIR_SLOTS = 1 << 20
-SLICES = 40
-SLICE = "slice int, counts binary"
-LOSSES = "struct<n_tokens:long,target_loss:double,background_loss:double>"
+RANGE_BYTES = 16_000_000  # of text for each range of hashes
+LEAST_RANGE_BITS = 10
+PIECE = "run long, first long, last long, range long"
+SCORED = "n_tokens long, target_loss double, background_loss double"
 
 
-class Counts(NamedTuple):
-    """Counts of words and of pairs of neighbours in one corpus."""
+@F.arrow_udf(LongType())
+def _run_of(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """The first row of the run that a row belongs to, from the rows' numbers and sizes."""
+    run, filled = -1, 0
+    for rows, sizes in batches:
+        runs = []
+        for row, size in zip(rows.to_pylist(), sizes.to_pylist(), strict=True):
+            if run < 0 or filled + size > RUN_BYTES:
+                run, filled = row, 0
+            filled += size
+            runs.append(run)
+        yield pa.array(runs, pa.int64())
 
-    words: np.ndarray
-    pairs: np.ndarray
 
+def _grams(content: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words (even), then of all pairs (odd); the word that ends each pair; and the rows' bounds in the words."""
+    hashes, own = hashed_words(lower_ascii(content), bounds, WORD_BYTES)
+    follows = np.ones(len(hashes), bool)
+    follows[own[:-1][own[:-1] < own[1:]]] = False
+    ends = np.flatnonzero(follows)
+    pairs = mixed(hashes[ends - 1] * FACTORS[0] + hashes[ends] * FACTORS[1])
+    return np.concatenate([hashes & ~np.uint64(1), pairs | np.uint64(1)]), ends, own
 
-def _slots(content: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The slot of each word, that of the pair it ends, and the rows' bounds. First words end no pair (-1)."""
-    hashes, words = hashed_words(lower_ascii(content), bounds, WORD_BYTES)
-    pairs = np.full(len(hashes), -1)
-    joined = hashes[:-1] * FACTORS[0] + hashes[1:] * FACTORS[1]
-    pairs[1:] = joined >> np.uint64(44)
-    pairs[words[:-1][words[:-1] < words[1:]]] = -1
-    return (hashes >> np.uint64(46)).astype(np.int64), pairs, words
 
+def _heads(ordered: np.ndarray) -> np.ndarray:
+    """Which of some sorted values differ from the one before."""
+    heads = np.ones(len(ordered), bool)
+    heads[1:] = ordered[1:] != ordered[:-1]
+    return heads
 
-def count_models(docs: DataFrame) -> tuple[Counts, Counts]:
-    """Counts of the target documents and of all documents.
 
-    `docs` has text and in_target (null counts as false).
-    """
-    size = WORD_SLOTS + PAIR_SLOTS
+def _counted(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    ordered = np.sort(grams)
+    starts = np.flatnonzero(_heads(ordered))
+    return ordered[starts], np.diff(np.append(starts, len(ordered)))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros((2, size), np.int64)
-        for batch in batches:
-            chosen = batch.column("in_target").fill_null(False).to_numpy(zero_copy_only=False)
-            for row, content, bounds in byte_runs(batch.column("text")):
-                words, pairs, own = _slots(content, bounds)
-                target = np.repeat(chosen[row : row + len(own) - 1], np.diff(own))
-                for k, part in enumerate((target, slice(None))):
-                    table[k, :WORD_SLOTS] += np.bincount(words[part], minlength=WORD_SLOTS)
-                    ends = pairs[part]
-                    table[k, WORD_SLOTS:] += np.bincount(ends[ends >= 0], minlength=PAIR_SLOTS)
-        yield from _sliced(np.array_split(table, SLICES, 1), range(SLICES))
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for k, counts in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                part = np.frombuffer(counts.as_buffer(), np.int64)
-                sums[k] = sums[k] + part if k in sums else part
-        yield from _sliced(sums.values(), sums)
 
-    counted = docs.select("text", "in_target").mapInArrow(count, SLICE)
-    summed = counted.repartition(SLICES, "slice").mapInArrow(add, SLICE).toArrow().sort_by("slice")
-    parts = [np.frombuffer(x.as_buffer(), np.int64).reshape(2, -1) for x in summed["counts"]]
-    table = np.concatenate(parts, 1) if parts else np.zeros((2, size), np.int64)
-    target, background = (Counts(t[:WORD_SLOTS], t[WORD_SLOTS:]) for t in table.astype(np.float64))
-    return target, background
+def _packed(ordered: np.ndarray) -> bytes:
+    """Sorted hashes as differences, high bytes apart from low ones, which compresses better."""
+    return np.diff(ordered, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def _sliced(parts, names) -> Iterator[pa.RecordBatch]:
-    for k, part in zip(names, parts, strict=True):
-        yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([part.tobytes()], pa.binary())], ["slice", "counts"])
+def _unpacked(packed: pa.Scalar) -> np.ndarray:
+    planes = np.frombuffer(packed.as_buffer(), np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
 
 
-def _word_losses(model: Counts, vocabulary: int, words: np.ndarray, pairs: np.ndarray, weight: float) -> np.ndarray:
-    """Loss of each word in nats: its share after the word before, blended with its smoothed share overall."""
-    alone = (model.words[words] + 0.5) / (model.words.sum() + 0.5 * vocabulary)
-    before = np.concatenate([words[:1], words[:-1]])
-    follows = np.where(pairs >= 0, model.pairs[pairs], 0) / np.maximum(model.words[before], 1)
-    blended = weight * np.minimum(follows, 1) + (1 - weight) * alone
-    return -np.log(np.where(pairs >= 0, blended, alone))
+def _sent(texts: DataFrame, bits: int) -> DataFrame:
+    """For each piece of a run and range of hashes, the words and pairs with their counts in target and all documents."""
+    borders = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, runs, target = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("row", "run", "in_target"))
+            # A run may be read in several pieces; the rows of each follow each other.
+            cuts = np.flatnonzero((np.diff(runs) != 0) | (np.diff(rows) != 1)) + 1
+            for start, end in zip([0, *cuts], [*cuts, len(rows)], strict=True):
+                for at, content, bounds in byte_runs(batch.column("text").slice(start, end - start)):
+                    first = start + at
+                    last = first + len(bounds) - 2
+                    grams, ends, own = _grams(content, bounds)
+                    if not len(grams):
+                        continue
+                    chosen = np.repeat(target[first : last + 1], np.diff(own))
+                    keys, n = _counted(grams)
+                    counts = np.zeros((2, len(keys)), np.int32)
+                    found, n_target = _counted(grams[np.concatenate([chosen, chosen[ends]])])
+                    counts[0, np.searchsorted(keys, found)] = n_target
+                    counts[1] = n
+                    edges = np.concatenate([[0], np.searchsorted(keys, borders), [len(keys)]])
+                    used = np.flatnonzero(np.diff(edges))
+                    parts = [slice(edges[k], edges[k + 1]) for k in used]
+                    piece = [np.full(len(used), x) for x in (runs[first], rows[first], rows[last])]
+                    blobs = [[_packed(keys[p]) for p in parts], [counts[:, p].tobytes() for p in parts]]
+                    yield pa.RecordBatch.from_arrays(
+                        [*map(pa.array, (*piece, used)), *(pa.array(b, pa.binary()) for b in blobs)],
+                        ["run", "first", "last", "range", "grams", "counts"],
+                    )
+
+    return texts.select("row", "run", "in_target", "text").mapInArrow(send, f"{PIECE}, grams binary, counts binary")
+
+
+def _summed(sent: pa.Table) -> pa.Table:
+    """The counts of one range over all runs, for each piece in the order of what it sent."""
+    keys = [_unpacked(x) for chunk in sent["grams"].chunks for x in chunk]
+    counts = [np.frombuffer(x.as_buffer(), np.int32).reshape(2, -1) for chunk in sent["counts"].chunks for x in chunk]
+    joined = np.concatenate(keys)
+    order = np.argsort(joined)
+    heads = _heads(joined[order])
+    sums = np.add.reduceat(np.concatenate(counts, 1)[:, order], np.flatnonzero(heads), 1, np.int64)
+    place = np.empty(len(order), np.int64)
+    place[order] = np.cumsum(heads) - 1
+    back = np.split(sums[:, place], np.cumsum([len(k) for k in keys])[:-1], 1)
+    words = sums[:, joined[order][heads] & np.uint64(1) == 0]
+    # What the range adds to the size of the vocabulary and of both corpora stands in one row.
+    totals = [pa.array([int(x), *[0] * (len(keys) - 1)], pa.int64()) for x in (words.shape[1], *words.sum(1))]
+    pieces = [sent[c] for c in ("run", "first", "last", "range")]
+    return pa.table(
+        [*pieces, pa.array([b.tobytes() for b in back], pa.binary()), *totals],
+        ["run", "first", "last", "range", "counts", "vocabulary", "target_words", "words"],
+    )
+
+
+def _word_losses(counts: np.ndarray, ends: np.ndarray, size: int, vocabulary: int, weight: float) -> np.ndarray:
+    """Loss of each word in nats: its share after the word before, blended with its smoothed share overall.
+
+    `counts` has those of all words and then those of the pairs, `size` is the number of words in the corpus.
+    """
+    words, pairs = np.split(counts, [len(counts) - len(ends)])
+    share = (words + 0.5) / (size + 0.5 * vocabulary)
+    share[ends] = weight * pairs / np.maximum(words[ends - 1], 1) + (1 - weight) * share[ends]
+    return -np.log(share)
 
 
-def losses(docs: DataFrame, target: Counts, background: Counts, pair_weight: float = 0.4) -> Column:
-    """A column with n_tokens and the loss per token under both models, from the text column given to it.
+def losses(docs: DataFrame, pair_weight: float = 0.4) -> DataFrame:
+    """doc_id, n_tokens and the loss per token under the models of the target and of all documents.
 
-    Texts without a word have no loss (null).
+    `docs` has doc_id, text and in_target (null counts as false). Texts without
+    a word have no loss (null).
     """
-    shared = docs.sparkSession.sparkContext.broadcast((target, background))
-    vocabulary = max(int((background.words > 0).sum()), 1)
-
-    @F.arrow_udf(LOSSES)
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            counts, sums = [np.zeros(0, np.int64)], [np.zeros((2, 0))]
-            for _, content, bounds in byte_runs(texts):
-                words, pairs, own = _slots(content, bounds)
-                each = [_word_losses(m, vocabulary, words, pairs, pair_weight) for m in shared.value]
-                total = np.concatenate([np.zeros((2, 1)), np.cumsum(each, 1)], 1)
-                counts.append(np.diff(own))
-                sums.append(total[:, own[1:]] - total[:, own[:-1]])
-            n, both = np.concatenate(counts), np.concatenate(sums, 1)
-            means = [pa.array(x / np.maximum(n, 1), mask=n == 0) for x in both]
-            yield pa.StructArray.from_arrays([pa.array(n), *means], ["n_tokens", "target_loss", "background_loss"])
-
-    return score
+    rows = docs.select("doc_id", "text", F.coalesce("in_target", F.lit(False)).alias("in_target"))
+    rows = rows.withColumns({"row": F.monotonically_increasing_id(), "size": F.coalesce(F.octet_length("text"), F.lit(0))})
+    with briefly_stored(rows.withColumn("run", _run_of("row", "size")), "texts-in-runs") as texts:
+        n_bytes = texts.agg(F.sum("size")).first()[0] or 0
+        bits = max(LEAST_RANGE_BITS, (n_bytes // RANGE_BYTES).bit_length())
+        totals = "vocabulary long, target_words long, words long"
+        summed = _sent(texts, bits).groupBy("range").applyInArrow(_summed, f"{PIECE}, counts binary, {totals}")
+        with briefly_stored(summed, "counts-of-runs") as counts:
+            vocabulary, *sizes = (x or 0 for x in counts.agg(*map(F.sum, ("vocabulary", "target_words", "words"))).first())
+
+            def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
+                texts, counts = texts.sort_by("row"), counts.sort_by([("first", "ascending"), ("range", "ascending")])
+                rows, text = texts["row"].to_numpy(), texts["text"].combine_chunks()
+                n, means = np.zeros(len(rows), np.int64), np.zeros((2, len(rows)))
+                firsts, lasts = counts["first"].to_numpy(), counts["last"].to_numpy()
+                sums = [np.frombuffer(x.as_buffer(), np.int64).reshape(2, -1) for c in counts["counts"].chunks for x in c]
+                starts = np.flatnonzero(_heads(firsts))
+                for start, end in zip(starts, [*starts[1:], len(firsts)], strict=True):
+                    own_rows = slice(*np.searchsorted(rows, [firsts[start], lasts[start] + 1]))
+                    ((_, content, bounds),) = byte_runs(text[own_rows])
+                    grams, ends, own = _grams(content, bounds)
+                    order = np.argsort(grams)
+                    place = np.empty(len(order), np.int64)
+                    place[order] = np.cumsum(_heads(grams[order])) - 1
+                    found = np.concatenate(sums[start:end], 1)[:, place]
+                    each = [_word_losses(c, ends, s, vocabulary, pair_weight) for c, s in zip(found, sizes, strict=True)]
+                    total = np.concatenate([np.zeros((2, 1)), np.cumsum(each, 1)], 1)
+                    n[own_rows] = np.diff(own)
+                    means[:, own_rows] = (total[:, own[1:]] - total[:, own[:-1]]) / np.maximum(np.diff(own), 1)
+                scores = [pa.array(m, mask=n == 0) for m in means]
+                return pa.table([texts["doc_id"], pa.array(n), *scores], ["doc_id", "n_tokens", "target_loss", "background_loss"])
+
+            wanted = texts.select("run", "row", "doc_id", "text").groupBy("run")
+            sums = counts.select("run", "first", "last", "range", "counts").groupBy("run")
+            kind = docs.schema["doc_id"].dataType.simpleString()
+            return stored(wanted.cogroup(sums).applyInArrow(score, f"doc_id {kind}, {SCORED}"), "text-losses")
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,6 +196,5 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet")).select("doc_id", "text")
     labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))
     good = labels.where("quality = 1").select("doc_id").distinct().withColumn("in_target", F.lit(True))
-    target, background = count_models(docs.join(good, "doc_id", "left"))
-    scored = docs.select("doc_id", losses(docs, target, background)("text").alias("l")).select("doc_id", "l.*")
+    scored = losses(docs.join(good, "doc_id", "left"))
     return scored.withColumn("difference", F.col("target_loss") - F.col("background_loss"))
