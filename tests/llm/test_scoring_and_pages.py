@@ -71,6 +71,28 @@ def test_main_text():
     assert main_text.main_text("<div>" * 50_000 + "deep" + "<p") == "deep"
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        '<div class="content has-sidebar">{}</div>',
+        '<div id="page" class="no-sidebar">{}</div>',
+        '<div class="share-page widget">{}</div>',
+        '<div id="comments-page"><article>{}</article></div>',
+        '<article class="post comments-open">{}</article>',
+        '<article class="post related">{}</article>',
+        '<form id="all" action="/">{}</form>',
+    ],
+)
+def test_wrappers_of_the_whole_text_stay(wrapper):
+    text = f"<h1>Title</h1><p>{LONG}</p><p>{LONG}</p>"
+    line = "A paragraph with bold words & more, long enough to be the text."
+    thread = f'<div id="comments"><article class="comment"><p>{"So true. " * 90}</p></article></div>'
+    related = '<div class="related"><article><p>Another fine text.</p></article></div>'
+    for page in (text, f"{text}{thread}{related}"):
+        assert main_text.main_text(f"<body>{wrapper.format(page)}</body>") == f"Title\n{line}\n{line}"
+    assert main_text.main_text(f"<body>{wrapper.format(text)}{thread}{related}</body>") == f"Title\n{line}\n{line}"
+
+
 def test_pages_keep_every_row(spark, tmp_path):
     rows = [(1, "u", f"<p>{'x ' * 50_000}</p>"), (2, None, None), (2, "v", ""), (None, "w", "<p>é</p>")]
     saved(spark.createDataFrame(rows, "page_id long, url string, html string"), tmp_path, "pages")

@@ -5,7 +5,9 @@ tag outside links. The element whose children's densities add up to the most
 holds the main text. The lowest density on its path to the body is the
 threshold that neighbours of that path must reach to belong to the text as
 well. Menus, forms, adverts and the like are left out before, by their element
-or by the names that pages give them.
+or by the names that pages give them. A name doesn't count against an element
+that holds the article or most of the page's text, as wrappers of a whole page
+often have such names.
 
 One page is handled at a time, in time linear in its length and without
 recursion; Spark spreads the pages.
@@ -26,7 +28,7 @@ from pyspark.sql.types import StringType
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style title textarea noscript iframe template svg math".split())
-LEFT_OUT = RAW | frozenset("head nav footer aside form button select menu dialog object canvas audio video".split())
+LEFT_OUT = RAW | frozenset("head nav footer aside button select menu dialog object canvas audio video".split())
 INLINE = frozenset(
     "a abbr b bdi bdo cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong "
     "sub sup time tt u var wbr br".split()
@@ -41,14 +43,20 @@ BOUNDS = frozenset("ul ol dl table td th button body html article section".split
 DEEPEST = 512  # like browsers, put elements nested deeper than this side by side
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 NAMED = re.compile(
-    r"(?<![a-z])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|disqus|footer|"
-    r"menu|nav|navbar|navigation|newsletter|notices?|popup|promo|related|replies|share|sharing|sidebar|social|"
-    r"sponsor|sponsored|subscribe|widget)(?![a-z])"
+    r"(?<![a-z])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|footer|menu|nav|navbar|navigation|newsletter|popup|"
+    r"promo|related|share|sharing|sidebar|social|sponsor|sponsored|subscribe|widget)(?![a-z])"
+)
+# These may be longer than the text that they stand beside, so their length doesn't speak for them.
+REMARKS = re.compile(r"(?<![a-z])(?:comments?|consent|cookies?|disclaimer|disqus|notices?|replies)(?![a-z])")
+# Names that tell what a page has or allows, not what the element is.
+STATES = re.compile(
+    r"(?<![\w-])(?:(?:has|no|not|with|without)[-_][\w-]*|[\w-]*[-_](?:open|closed|enabled|disabled|free)(?![\w-]))"
 )
 PAGE_HEADER = re.compile(r"(?<![a-z])(?:header|masthead)(?![a-z])")
 REST_OF_TAG = re.compile(r"""(?:[^>"']|"[^"]*"|'[^']*')*+>""")
 NAME = re.compile(r"[a-zA-Z][^\s/>]*")
 NAMES_GIVEN = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+KEPT, ASIDE, REMARK, DROPPED = range(4)
 HIDDEN = re.compile(r"""\shidden(?=[\s/>=])|display\s*:\s*none""", re.I)
 
 
@@ -93,7 +101,7 @@ class _Page:
     """Elements of a page in order, with their parents and the places of their texts."""
 
     def __init__(self, html: str):
-        self.names, self.parents, self.dropped = ["html"], [0], [False]
+        self.names, self.parents, self.kinds = ["html"], [0], [KEPT]
         self.events: list[tuple[int, str | None]] = []  # element and its text; None marks the edge of a block
         self.begins, self.ends = [0], [0]
         self.stack = [0]
@@ -106,6 +114,10 @@ class _Page:
             else:
                 self._close(value)
         self._leave(0)
+        self.in_link = [False] * len(self.names)
+        for node in range(1, len(self.names)):
+            self.in_link[node] = self.names[node] == "a" or self.in_link[self.parents[node]]
+        self.dropped = self._dropped()
 
     def _leave(self, depth: int) -> None:
         while len(self.stack) > depth:
@@ -143,7 +155,7 @@ class _Page:
         node, parent = len(self.names), self.stack[-1]
         self.names.append(name)
         self.parents.append(parent)
-        self.dropped.append(self.dropped[parent] or self._is_aside(name, attributes))
+        self.kinds.append(DROPPED if self.kinds[parent] == DROPPED else self._kind(name, attributes))
         self.begins.append(len(self.events))
         self.ends.append(len(self.events))
         self._edge(node)
@@ -151,16 +163,56 @@ class _Page:
             self.stack.append(node)
             self.open[name] += 1
 
-    def _is_aside(self, name: str, attributes: str) -> bool:
+    def _kind(self, name: str, attributes: str) -> int:
+        """What the element's own name and attributes say of it."""
         if name in LEFT_OUT:
-            return True
-        if name in ("body", "main") or not attributes and name != "header":
-            return False
-        given = " ".join(NAMES_GIVEN.findall(attributes)).lower()
+            return DROPPED
+        if name in ("body", "main"):
+            return KEPT
+        if HIDDEN.search(attributes):
+            return DROPPED
+        given = STATES.sub("", " ".join(x.strip("\"'") for x in NAMES_GIVEN.findall(attributes)).lower())
+        if REMARKS.search(given):
+            return REMARK
         inside = name == "article" or self.open["article"] > 0 or self.open["main"] > 0
-        if not inside and (name == "header" or PAGE_HEADER.search(given)):
-            return True
-        return bool(NAMED.search(given)) or bool(HIDDEN.search(attributes))
+        header = not inside and (name == "header" or PAGE_HEADER.search(given))
+        return ASIDE if name == "form" or header or NAMED.search(given) else KEPT
+
+    def _dropped(self) -> list[bool]:
+        """Which elements are left out, with all that they hold."""
+        n = len(self.names)
+        if not any(k in (ASIDE, REMARK) for k in self.kinds):
+            return [k == DROPPED for k in self.kinds]
+        own, sizes, plain, remarks = [0] * n, [0] * n, [0] * n, [False] * n
+        for node in range(1, n):
+            remarks[node] = self.kinds[node] == REMARK or remarks[self.parents[node]]
+        for node, text in self.events:
+            if text and self.kinds[node] != DROPPED and not self.in_link[node]:
+                own[node] += len("".join(text.split()))
+        for node in range(n - 1, -1, -1):
+            sizes[node] += own[node]
+            plain[node] += own[node] * (not remarks[node])
+            if node:
+                sizes[self.parents[node]] += sizes[node]
+                plain[self.parents[node]] += plain[node]
+        wraps = {self.parents[node] for node in range(1, n) if self.names[node] in CLOSES_P}
+        needed = [self.kinds[node] == ASIDE and node in wraps and 2 * plain[node] > plain[0] for node in range(n)]
+        free, beside = own[0], [False] * n
+        for node in range(1, n):
+            beside[node] = beside[self.parents[node]] or self.kinds[node] != KEPT and not needed[node]
+            free += own[node] * (not beside[node])
+        # The article is the longest one, unless the text outside of all such elements is longer.
+        articles = [i for i in range(n) if self.names[i] in ("article", "main") and self.kinds[i] in (KEPT, ASIDE)]
+        node = max(articles, key=sizes.__getitem__, default=0)
+        if sizes[node] > free:
+            while node:
+                needed[node] = True
+                node = self.parents[node]
+        dropped = [False] * n
+        for node in range(1, n):
+            kind = self.kinds[node]
+            dropped[node] = dropped[self.parents[node]] or kind == DROPPED or kind != KEPT and not needed[node]
+        return dropped
 
     def _close(self, name: str) -> None:
         if name in ("html", "body") or self.open[name] <= 0:
@@ -174,15 +226,13 @@ class _Page:
         """The elements that hold the main text, in page order."""
         n = len(self.names)
         chars, links, tags, link_tags = [0] * n, [0] * n, [1] * n, [0] * n
-        in_link = [False] * n
         for node in range(1, n):
-            in_link[node] = self.names[node] == "a" or in_link[self.parents[node]]
-            link_tags[node] = int(in_link[node])
+            link_tags[node] = int(self.in_link[node])
         for node, text in self.events:
             if text and not self.dropped[node]:
                 size = len("".join(text.split()))
                 chars[node] += size
-                links[node] += size * in_link[node]
+                links[node] += size * self.in_link[node]
         density, sums = [0.0] * n, [0.0] * n
         for node in range(n - 1, -1, -1):
             density[node] = (chars[node] - links[node]) / max(tags[node] - link_tags[node], 1)
