@@ -93,6 +93,12 @@ def test_wrappers_of_the_whole_text_stay(wrapper):
     assert main_text.main_text(f"<body>{wrapper.format(text)}{thread}{related}</body>") == f"Title\n{line}\n{line}"
 
 
+def test_drawings_and_formulas():
+    formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation>x = 2</annotation></semantics></math>"
+    page = f'<article><p>Before<svg class="icon" /> and <math/>after, {formula} holds.<svg><text>no</text></svg></p><p>End</article>'
+    assert main_text.main_text(page) == "Before and after, x=2 holds.\nEnd"
+
+
 def test_pages_keep_every_row(spark, tmp_path):
     rows = [(1, "u", f"<p>{'x ' * 50_000}</p>"), (2, None, None), (2, "v", ""), (None, "w", "<p>é</p>")]
     saved(spark.createDataFrame(rows, "page_id long, url string, html string"), tmp_path, "pages")

@@ -27,10 +27,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-RAW = frozenset("script style title textarea noscript iframe template svg math".split())
+# Annotations repeat a formula in another notation; browsers don't show them.
+RAW = frozenset("script style title textarea noscript iframe template svg annotation annotation-xml".split())
+SELF_CLOSED = frozenset("svg math annotation annotation-xml".split())  # of these, a tag that ends in "/>" is all
+# The parts of a formula are no elements of their own, so that formulas don't make a text look like a menu.
+FORMULA_PARTS = frozenset(
+    "maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms "
+    "mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
+)
 LEFT_OUT = RAW | frozenset("head nav footer aside button select menu dialog object canvas audio video".split())
 INLINE = frozenset(
-    "a abbr b bdi bdo cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong "
+    "a abbr b bdi bdo cite code data del dfn em font i img ins kbd label mark math q s samp small span strike strong "
     "sub sup time tt u var wbr br".split()
 )
 CLOSES_P = frozenset(
@@ -87,9 +94,13 @@ def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
         rest = REST_OF_TAG.match(html, name.end())
         at = rest.end() if rest else (html.find(">", tag) + 1) or len(html)
         value = name[0].lower()
+        if value in FORMULA_PARTS:
+            continue
         if closing:
             yield "close", value, ""
             continue
+        if value in SELF_CLOSED and html.endswith("/>", tag, at):
+            continue
         if value in RAW:
             end = re.compile(rf"</{value}[\s/>]", re.I).search(html, at)
             at = (html.find(">", end.start()) + 1) or len(html) if end else len(html)
