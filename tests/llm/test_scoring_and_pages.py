@@ -9,6 +9,7 @@ from collections import Counter
 
 import corpus_pipeline
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.rows import documents, edited, odd_texts, prose, saved
 from tradescope.llm import lm_scoring, main_text
@@ -126,6 +127,11 @@ def test_pipeline(spark, tmp_path):
     assert result.columns == [*columns, "repetition"] and result.where("repetition > 2").count() == 0
 
 
+def test_texts_stay_when_no_row_has_a_language(spark):
+    docs = documents(spark, ["some words", "слово", None, "", "12 — 34"]).withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in corpus_pipeline.with_language(spark, docs, "").collect()} == {0, 1}
+
+
 def test_empty_pipeline(spark, tmp_path):
     folder = saved(documents(spark, []), tmp_path)
     saved(spark.createDataFrame([], "item_id long, text string"), tmp_path, "benchmark")
