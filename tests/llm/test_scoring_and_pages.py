@@ -132,6 +132,16 @@ def test_texts_stay_when_no_row_has_a_language(spark):
     assert {r.doc_id for r in corpus_pipeline.with_language(spark, docs, "").collect()} == {0, 1}
 
 
+def test_near_duplicates_with_repeated_and_null_identifiers(spark, tmp_path):
+    rng = random.Random(7)
+    a, b, c = (prose(rng, 120) for _ in range(3))
+    rows = [(1, a), (2, edited(rng, a, 1)), (2, b), (None, c), (None, edited(rng, c, 1)), (3, None)]
+    saved(spark.createDataFrame(rows, "doc_id long, text string"), tmp_path)
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.without_near_duplicates(spark, docs, str(tmp_path)).collect()]
+    assert len(kept) == 4 and {(1, a), (2, b), (3, None)} < set(kept)
+
+
 def test_empty_pipeline(spark, tmp_path):
     folder = saved(documents(spark, []), tmp_path)
     saved(spark.createDataFrame([], "item_id long, text string"), tmp_path, "benchmark")
