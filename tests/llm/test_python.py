@@ -112,6 +112,15 @@ def test_benchmark_items(spark, tmp_path):
     assert got == pytest.approx(want)
 
 
+def test_benchmark_items_without_identifier(spark, tmp_path):
+    rng = random.Random(5)
+    item = prose(rng, 30)
+    saved(documents(spark, [f"{prose(rng, 50)} {item}", prose(rng, 80)]), tmp_path)
+    saved(spark.createDataFrame([(None, item)], "item_id long, text string"), tmp_path, "benchmark")
+    got = decontamination.contaminated_documents(spark, str(tmp_path)).collect()
+    assert [tuple(r) for r in got] == [(0, None, 1.0)]
+
+
 def test_languages(spark, tmp_path, small_dir):
     docs = spark.read.parquet(f"{small_dir}/../sf0.01/documents.parquet")
     truth = {r.doc_id: r.lang for r in docs.collect()}

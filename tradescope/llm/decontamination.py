@@ -134,6 +134,7 @@ def benchmark_items(
     Words are runs of digits, letters and non-ASCII characters, A-Z in lower
     case. `items` has item_id and text. An item with fewer words than a shingle
     is looked for as one run of its words; one without words is never found.
+    Items without an identifier are found too, with a null item_id.
     Null and empty texts hold nothing.
     """
     spark = docs.sparkSession
@@ -146,7 +147,7 @@ def benchmark_items(
             ids.clear()
             texts.clear()
 
-    for row in items.where("item_id is not null").select("item_id", "text").toLocalIterator():
+    for row in items.select("item_id", "text").toLocalIterator():
         ids.append(row["item_id"])
         texts.append(row["text"])
         if len(ids) == BLOCK_ITEMS:
