@@ -183,3 +183,11 @@ def test_empty_tables(spark, tmp_path):
         mixing.source_mix,
     ):
         assert query(spark, folder).count() == 0
+
+
+def test_contexts_over_a_long_chain(spark):
+    # Each word is followed by a string known from the word before it and by a new one. All are made up.
+    marks = [(f"word{i}", "phone" if k == 0 else "number", f"string{k}") for i in range(7) for k in (i, i + 1)]
+    table = spark.createDataFrame(marks, "word string, kind string, found string")
+    found = personal_data.trusted_contexts(table, confidence=0.5, support=1).collect()
+    assert {(r.word, r.learned) for r in found} == {(f"word{i}", "phone") for i in range(7)}

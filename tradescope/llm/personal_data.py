@@ -102,11 +102,13 @@ def find_identifiers(rows: DataFrame, text_col: str = "text") -> DataFrame:
     )
 
 
-def trusted_contexts(marks: DataFrame, rounds: int = 3, confidence: float = 0.9, support: int = 10) -> DataFrame:
+def trusted_contexts(marks: DataFrame, confidence: float = 0.9, support: int = 10) -> DataFrame:
     """Patterns (word before, family of strings) with the kind that nearly all their strings have.
 
     A pattern is trusted when at least `support` distinct strings of one kind
     follow it and they make up at least `confidence` of all that follow it.
+    Strings after trusted patterns take their kind, which may make more patterns
+    trusted; this goes on until the patterns are ones that were there before.
     """
     family = F.when(F.col("kind").isin("email", "address"), "address").otherwise("number")
     seed = F.when(F.col("kind").isin(*KINDS), F.col("kind"))
@@ -115,8 +117,8 @@ def trusted_contexts(marks: DataFrame, rounds: int = 3, confidence: float = 0.9,
         .groupBy("word", family.alias("family"), F.lower("found").alias("string"))
         .agg(F.min(seed).alias("seed"))
     )
-    learned = None
-    for _ in range(rounds):
+    learned, seen = None, set()
+    while True:
         known = edges.withColumn("is", F.col("seed"))
         if learned is not None:
             known = edges.join(learned, ["family", "string"], "left").withColumn("is", F.coalesce("seed", "learned"))
@@ -130,13 +132,16 @@ def trusted_contexts(marks: DataFrame, rounds: int = 3, confidence: float = 0.9,
                 "word", "family", F.col("top.is").alias("learned")
             )
         )
+        state = tuple(patterns.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("word", "family", "learned"))).first())
+        if state in seen:
+            return patterns
+        seen.add(state)
         learned = parked(
             edges.where("seed is null")
             .join(patterns, ["word", "family"])
             .groupBy("family", "string")
             .agg(F.min("learned").alias("learned"))
         )
-    return patterns
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
