@@ -142,6 +142,14 @@ def test_languages(spark, tmp_path, small_dir):
     assert labels[4].lang in model.languages
 
 
+def test_languages_with_few_distinct_texts(spark):
+    few = [("xx", f"zaq wsx {x}") for x in ("cde", "vfr")] * 1000
+    many = [("en", f"the word and number {i}") for i in range(500)]
+    docs = spark.createDataFrame(few + many, "lang string, text string")
+    model = language.fit_languages(docs, rows_per_language=3)
+    assert model.languages == ["en", "xx"] and (model.scores != model.scores[1]).any(0).all()
+
+
 def test_odd_and_empty_tables(spark, odd_texts_folder, tmp_path):
     folder, n = odd_texts_folder
     assert language.document_languages(spark, folder).count() == n

@@ -19,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradescope.llm.hashing import byte_runs, lower_ascii, word_starts
@@ -64,19 +64,19 @@ def _features(content: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def fit_languages(labelled: DataFrame, rows_per_language: int = 400) -> LanguageModel:
-    """Learn from about `rows_per_language` rows of each language, chosen by a hash of their text.
+    """Learn from up to `rows_per_language` distinct texts of each language, those with the smallest hashes.
 
-    `labelled` has text and lang; rows where one is null teach nothing. At most
-    that many texts per language come to the driver.
+    `labelled` has text and lang; rows where one is null teach nothing. No more
+    texts than these come to the driver, however often one is repeated.
     """
-    rows = labelled.where("lang is not null and text is not null").select("lang", "text")
-    counts = dict(rows.groupBy("lang").count().collect())
-    if not counts:
+    rows = labelled.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("hash"))
+    smallest = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    chosen = rows.select("lang", "hash").distinct().withColumn("nth", smallest).where(F.col("nth") <= rows_per_language)
+    texts = rows.join(F.broadcast(chosen.select("lang", "hash")), ["lang", "hash"], "left_semi")
+    sample = texts.groupBy("lang", "hash").agg(F.min("text").alias("text")).select("lang", "text").toArrow()
+    languages = sorted(pa.compute.unique(sample["lang"]).to_pylist())
+    if not languages:
         return LanguageModel([], np.zeros((SLOTS, 0), np.float32), np.zeros((len(SCRIPT_STARTS), 0), bool))
-    shares = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, rows_per_language / n))])
-    chance = F.pmod(F.xxhash64("text", F.lit(3)), F.lit(1_000_003)) / 1_000_003
-    sample = rows.where((chance < shares[F.col("lang")]) | (shares[F.col("lang")] == 1.0)).toArrow()
-    languages = sorted(counts)
     grams = np.zeros((SLOTS, len(languages)))
     scripts = np.zeros((len(SCRIPT_STARTS), len(languages)))
     for k, language in enumerate(languages):
