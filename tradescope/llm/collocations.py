@@ -1,16 +1,17 @@
 """Phrases whose words stand together more often than their parts suggest, for each language.
 
-Only words and phrases that are frequent in the whole corpus can be part of a
-frequent phrase, so phrases grow word by word. A phrase of k words is a pair of
-two phrases of k - 1 words that overlap. Frequent phrases of one length are
-numbered by falling frequency, the texts are rewritten with these numbers, and
-the next length counts pairs of neighbouring numbers again.
-
-Texts are kept as runs: a few megabytes of one language, as arrays of numbers.
-Pairs within a run are counted in square tiles of numbers. The tiles of
-frequent numbers, where most pairs fall, are addressed directly; the other
-pairs are sorted. Spark adds up the counts of all runs by pair, and sends the
-new numbers back to the runs that hold the phrases.
+Words are numbered by falling frequency over the whole corpus, and texts are
+rewritten as runs: a few megabytes of one language, as arrays of numbers. Only
+frequent words and phrases can be part of a frequent phrase, so phrases grow
+word by word. Within a run, pairs of neighbouring numbers are counted. Those
+that are frequent in the corpus are numbered again by frequency, and pairs of
+these overlapping pairs are the phrases of one more word.
+
+Pairs are counted in square tiles of numbers. The tiles of frequent numbers,
+where most pairs fall, are addressed directly; the other pairs are sorted.
+Spark adds up the counts of all runs. Which phrases are frequent is sent to
+the tasks as a filter of fixed size; what it lets through by mistake is
+counted exactly like the rest and then dropped.
 """
 
 from __future__ import annotations
@@ -34,7 +35,8 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 CLEANED = bytes(ord("\n") if b in BREAKS else ord(" ") if b == 9 else b + 32 * (65 <= b <= 90) for b in range(256))
 SIDE = 1024  # of a tile, in numbers
 CORNER = 8  # tiles along the edge of the area where tiles may be addressed directly
-FILTER_BITS = 27
+FILTER_BITS = 26
+FACTORS = (1_000_000_007, 805_459_861, 715_827_883)  # below 2^30, so that the sum of three products fits in a long
 LONGEST = 4
 
 
@@ -48,7 +50,7 @@ def _coded(docs: DataFrame) -> DataFrame:
         codes = np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))
         codes = np.maximum(codes[codes != 1] - 1, 0)
         found = [w for w, n in numbers.items() if n > 1]
-        return lang, codes.tobytes(), found, np.bincount(codes, minlength=len(found) + 1)[1:]
+        return lang, _packed(codes), found, np.bincount(codes, minlength=len(found) + 1)[1:]
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = defaultdict(list), 0
@@ -94,108 +96,126 @@ def pair_counts(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.concatenate([*lefts, keys >> 32]), np.concatenate([*rights, keys & 0xFFFFFFFF]), np.concatenate([*counts, n])
 
 
-def _numbers(run: pa.Scalar) -> np.ndarray:
-    return np.frombuffer(run.as_buffer(), np.int32)
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers with their high bytes apart from the low ones, which compresses better."""
+    return numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
 
 
-def _pairs(runs: DataFrame, maybe_frequent: np.ndarray | None = None) -> DataFrame:
-    """Pairs of neighbouring numbers of each run with their counts, only possibly frequent ones if a filter is given."""
-    shared = runs.sparkSession.sparkContext.broadcast(maybe_frequent)
+def _numbers(packed: pa.Scalar) -> np.ndarray:
+    planes = np.frombuffer(packed.as_buffer(), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<i4").ravel()
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for run, codes in zip(batch.column(0), batch.column(1), strict=True):
-                numbers = _numbers(codes)
-                whole = (numbers[:-1] > 0) & (numbers[1:] > 0)
-                left, right = numbers[:-1][whole], numbers[1:][whole]
-                if shared.value is not None:
-                    slots = _slot(left.astype(np.int64), right.astype(np.int64))
-                    kept = shared.value[slots >> 6] >> (slots & 63) & 1 == 1
-                    left, right = left[kept], right[kept]
-                left, right, n = pair_counts(left - 1, right - 1)
-                columns = [pa.array(x + 1, pa.int32()) for x in (left, right)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(n), run.as_py())), *columns, pa.array(n, pa.int64())], ["run", "left", "right", "n"]
-                )
-
-    return runs.select("run", "codes").mapInArrow(pairs, "run long, left int, right int, n long")
-
-
-def _slot(left, right):
-    """The bit of the filter that stands for a pair; for columns of Spark and arrays of numpy."""
-    mixed = left * 2654435761 + right * 805459861
+
+def _looked_up(values: np.ndarray, keys: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """For each value the number of its key, 0 where there is none."""
+    if not len(keys):
+        return np.zeros(len(values), np.int64)
+    order = np.argsort(keys)
+    at = np.minimum(np.searchsorted(keys, values, sorter=order), len(keys) - 1)
+    return np.where(keys[order[at]] == values, numbers[order[at]], 0)
+
+
+def _word_columns(length: int) -> list[str]:
+    return [f"w{k}" for k in range(1, length + 1)]
+
+
+def _slot(words: list) -> Column | np.ndarray:
+    """The bit of the filter that stands for a phrase, given each word's numbers as columns of Spark or numpy."""
+    mixed = sum(w * f for w, f in zip(words, FACTORS, strict=False))
     if isinstance(mixed, Column):
         return F.shiftright(mixed, 20).bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
     return mixed >> 20 & (1 << FILTER_BITS) - 1
 
 
-def _filter(phrases: DataFrame) -> np.ndarray:
-    """Bits that are set for all frequent pairs. Its size is fixed; others that pass are sorted out by a join."""
-    slots = phrases.select(_slot(F.col("left").cast("long"), F.col("right").cast("long")).alias("slot"))
+def _filter(phrases: DataFrame, length: int) -> np.ndarray:
+    """Bits that are set for all phrases, in an array of fixed size."""
+    slot = _slot([F.col(w).cast("long") for w in _word_columns(length)])
     bit = F.expr("shiftleft(1L, cast(slot & 63 as int))")
-    words = slots.groupBy(F.shiftright("slot", 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    words = phrases.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
     bits = np.zeros(1 << FILTER_BITS - 6, np.int64)
     bits[words["word"].to_numpy()] = words["bits"].to_numpy()
     return bits
 
 
-def _renumbered(runs: DataFrame, names: DataFrame, pairs: bool) -> DataFrame:
-    """The runs with the number of the frequent word or pair that begins at each place, 0 where there is none.
+def _grown(numbers: np.ndarray, length: int, filters: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The run's phrases of `length` words that may be frequent, as rows of word numbers, and their counts."""
+    words, numbers = np.unique(np.append(numbers, 0), return_inverse=True)
+    words, numbers = words.astype(np.int64)[:, None], numbers[:-1]
+    for size in range(2, length + 1):
+        whole = (numbers[:-1] > 0) & (numbers[1:] > 0)
+        left, right, n = pair_counts(numbers[:-1][whole] - 1, numbers[1:][whole] - 1)
+        found = np.column_stack([words[left + 1], words[right + 1][:, -1]])
+        if size == length:
+            return found, n
+        slots = _slot(list(found.T))
+        kept = np.flatnonzero(filters[size - 2][slots >> 6] >> (slots & 63) & 1)
+        kept = kept[np.argsort(-n[kept], kind="stable")]
+        pairs = np.where(whole, numbers[:-1].astype(np.int64) << 32 | numbers[1:], 0)
+        numbers = _looked_up(pairs, left[kept] + 1 << 32 | right[kept] + 1, np.arange(1, len(kept) + 1))
+        words = np.concatenate([np.zeros((1, size), np.int64), found[kept]])
+    raise ValueError("phrases have two words at least")
+
+
+def _counted(runs: DataFrame, length: int, filters: list[np.ndarray]) -> DataFrame:
+    """Phrases of each run by the numbers of their words, with their counts there."""
+    shared = runs.sparkSession.sparkContext.broadcast(filters)
+    columns = _word_columns(length)
+
+    def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for codes in batch.column(0):
+                found, n = _grown(_numbers(codes), length, shared.value)
+                yield pa.RecordBatch.from_arrays([*(pa.array(w, pa.int32()) for w in found.T), pa.array(n, pa.int64())], [*columns, "n"])
+
+    return runs.select("codes").mapInArrow(phrases, ", ".join(f"{w} int" for w in columns) + ", n long")
+
 
-    `names` has run, key and id for every frequent word or pair of a run.
+def _renumbered(runs: DataFrame, names: DataFrame) -> DataFrame:
+    """The runs with the corpus-wide numbers of frequent words, 0 for others.
+
+    `names` has run, place (in the run's list of words) and w1 for every frequent word of a run.
     """
 
     def renumber(runs: pa.Table, names: pa.Table) -> pa.Table:
-        names = names.sort_by("key")
-        keys, ids = names["key"].to_numpy(), names["id"].to_numpy()
-        out = []
-        for codes in (x for chunk in runs["codes"].chunks for x in chunk):
-            numbers = _numbers(codes)
-            own = numbers.astype(np.int64)
-            if pairs:
-                own = np.where((numbers[:-1] > 0) & (numbers[1:] > 0), own[:-1] << 32 | own[1:], 0)
-            at = np.minimum(np.searchsorted(keys, own), max(len(keys) - 1, 0))
-            known = keys[at] == own if len(keys) else np.zeros(len(own), bool)
-            out.append(np.where(known, ids[at] if len(ids) else 0, 0).astype(np.int32).tobytes())
-        return pa.table({"run": runs["run"], "codes": pa.array(out, pa.binary())})
-
-    wanted = runs.select("run", "codes").groupBy("run")
-    return wanted.cogroup(names.select(F.col("run").alias("of"), "key", "id").groupBy("of")).applyInArrow(renumber, "run long, codes binary")
+        places, numbers = names["place"].to_numpy(), names["w1"].to_numpy()
+        out = [_packed(_looked_up(_numbers(codes), places, numbers)) for chunk in runs["codes"].chunks for codes in chunk]
+        return pa.table({"codes": pa.array(out, pa.binary())})
+
+    wanted = names.select(F.col("run").alias("of"), "place", "w1").groupBy("of")
+    return runs.select("run", "codes").groupBy("run").cogroup(wanted).applyInArrow(renumber, "codes binary")
 
 
 def frequent_phrases(docs: DataFrame, least: int = 30) -> tuple[DataFrame, list[DataFrame]]:
     """The number of words of each language, and for each length the phrases that occur at least `least` times.
 
-    Phrases have id, lang, phrase, last (word), n, heads and tails: how often
-    their first and last 1, 2, ... words occur. Longer ones than words also
-    have left and right, the ids of the phrases without the last and without
-    the first word.
+    Phrases have the numbers of their words (w1, w2, ...), lang, phrase, last
+    (word), n, heads and tails: how often their first and last 1, 2, ... words
+    occur.
     """
     with briefly_stored(_coded(docs), "coded-texts") as coded:
         words = coded.select("run", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "w"))
-        words = words.select("run", "lang", (F.col("place") + 1).cast("long").alias("key"), F.col("w.words").alias("phrase"), "w.counts")
+        words = words.select("run", "lang", (F.col("place") + 1).alias("place"), F.col("w.words").alias("phrase"), "w.counts")
         total = F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)
         sizes = parked(coded.groupBy("lang").agg(F.sum(total).alias("n")))
         found = parked(words.groupBy("lang", "phrase").agg(F.sum("counts").alias("n")).where(F.col("n") >= least))
-        found = global_position(found, [F.desc("n"), F.col("lang"), F.col("phrase")], "id")
+        found = global_position(found, [F.desc("n"), F.col("lang"), F.col("phrase")], "w1")
         one = F.array("n")
-        lengths = [parked(found.select("id", "lang", "phrase", F.col("phrase").alias("last"), "n", one.alias("heads"), one.alias("tails")))]
-        names = words.join(lengths[0].select("lang", "phrase", "id"), ["lang", "phrase"])
-        runs = parked(_renumbered(coded, names, False))
-    while len(lengths) < LONGEST:
-        counted = _pairs(runs).groupBy("left", "right").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-        found = global_position(parked(counted), [F.desc("n"), F.col("left"), F.col("right")], "id")
-        shorter = lengths[-1]
-        left = shorter.select(F.col("id").alias("left"), "lang", "phrase", "heads")
-        right = shorter.select(F.col("id").alias("right"), "last", "tails")
-        longer = found.join(left, "left").join(right, "right")
-        phrase = F.concat_ws(" ", "phrase", "last").alias("phrase")
-        sums = [F.concat(c, F.array("n")).alias(c) for c in ("heads", "tails")]
-        lengths.append(parked(longer.select("id", "lang", phrase, "last", "n", *sums, "left", "right")))
-        if len(lengths) < LONGEST:
-            candidates = _pairs(runs, _filter(lengths[-1])).join(lengths[-1].select("left", "right", "id"), ["left", "right"])
-            key = F.shiftleft(F.col("left").cast("long"), 32).bitwiseOR(F.col("right").cast("long"))
-            runs = parked(_renumbered(runs, candidates.withColumn("key", key), True))
+        lengths = [parked(found.select("w1", "lang", "phrase", F.col("phrase").alias("last"), "n", one.alias("heads"), one.alias("tails")))]
+        names = words.drop("counts").join(lengths[0].select("lang", "phrase", "w1"), ["lang", "phrase"])
+        with briefly_stored(_renumbered(coded, names), "numbered-texts") as runs:
+            filters = []
+            for length in range(2, LONGEST + 1):
+                columns = _word_columns(length)
+                counted = _counted(runs, length, filters).groupBy(*columns).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+                shorter = lengths[-1]
+                left = shorter.select(*columns[:-1], "lang", "phrase", "heads")
+                right = shorter.select(*(F.col(a).alias(b) for a, b in zip(columns, columns[1:], strict=False)), "last", "tails")
+                longer = counted.join(left, columns[:-1]).join(right, columns[1:])
+                phrase = F.concat_ws(" ", "phrase", "last").alias("phrase")
+                sums = [F.concat(c, F.array("n")).alias(c) for c in ("heads", "tails")]
+                lengths.append(parked(longer.select(*columns, "lang", phrase, "last", "n", *sums)))
+                if length < LONGEST:
+                    filters.append(_filter(lengths[-1], length))
     return sizes, lengths
 
 
@@ -225,8 +245,10 @@ def collocations(docs: DataFrame, least: int = 30, covered: int = 80, top: int =
         scored = phrases.withColumn("cut", _lowest_cut(length))
         if length < LONGEST:
             # What covers a phrase from further up also covers it from the next length.
-            longer = lengths[length].select(F.explode(F.array("left", "right")).alias("id"), F.col("n").alias("above"))
-            scored = scored.join(longer.groupBy("id").agg(F.max("above").alias("above")), "id", "left")
+            own, longer = _word_columns(length), _word_columns(length + 1)
+            parts = [F.struct(*(F.col(a).alias(b) for a, b in zip(c, own, strict=True))) for c in (longer[:-1], longer[1:])]
+            inside = lengths[length].select(F.explode(F.array(*parts)).alias("part"), F.col("n").alias("above")).select("part.*", "above")
+            scored = scored.join(inside.groupBy(*own).agg(F.max("above").alias("above")), own, "left")
             wide = [F.coalesce(F.col(c), F.lit(0)).cast("decimal(19,0)") for c in ("above", "n")]
             scored = scored.where(100 * wide[0] < covered * wide[1])
         kept.append(scored.select("lang", "phrase", F.col("n").alias("a"), "cut.l", "cut.r", "cut.score"))
