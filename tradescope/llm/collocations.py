@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from tradescope.functions.ranking import global_position
 from tradescope.llm.columns import briefly_stored, parked
 
-RUN_BYTES = 16_000_000
+RUN_BYTES = 8_000_000
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 # Lower-cases A-Z, turns tabs into spaces and all breaks into line feeds.
 CLEANED = bytes(ord("\n") if b in BREAKS else ord(" ") if b == 9 else b + 32 * (65 <= b <= 90) for b in range(256))
