@@ -14,6 +14,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from tradescope.plans.compile import compile_logs
 from tradescope.plans.compiler import LogCompiler
 from tradescope.sources.logtables import LogTables
 
@@ -154,3 +155,21 @@ def test_contracts_prefer_the_short_log(compiled):
     c = rows[0]
     assert (c.seller_type, c.product, c.breached_step, c.erred_step, c.dropped_step) == ("a.G", 1, 2, None, None)
     assert c.signed_relative_time == 0.25
+
+
+def test_numbers_that_are_missing_as_nan(spark):
+    """A bare NaN as an agent's level counts as missing, also in its profile."""
+    tree = _tree(spark)
+    agents = {"p": {"type": "T", "input_product": 1}, "q": {"type": "T"}}
+    bodies = {
+        f"{S}/agents.json": json.dumps(agents).replace('"T"}', '"T", "input_product": NaN}'),
+        f"{S}/info.json": '{"n_steps": 2, "agent_profiles": {"p": {"input_product": NaN}}}',
+    }
+    docs = spark.createDataFrame(list(bodies.items()), "file_path string, body string")
+    got = LogCompiler(tree.replace(json_docs=docs)).agents.collect()
+    assert {r.name: r.input_product for r in got} == {"p": 1, "q": None}
+
+
+def test_world_stats_are_counted_by_step_and_metric(spark, tmp_path):
+    counts = dict(map(tuple, compile_logs(LogCompiler(_tree(spark)), str(tmp_path / "out")).collect()))
+    assert counts["world_stats"] == 5  # three steps of one metric and two steps of another

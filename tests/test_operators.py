@@ -206,7 +206,7 @@ def test_empty_lists_match_nothing(spark):
 def test_json_objects_are_told_from_other_text(spark):
     # Made-up documents, some of them damaged on purpose.
     good = ['{"n_steps": 4}', '{"x": [NaN, NaN], "n_steps": 4}', '{"x": 1, "x": 2, "n_steps": 4}', '{"a": -Infinity, "n_steps": 4.0}']
-    bad = ['{"n_steps": 4} xx', '{"n_steps": 4}, {}', '{"n_steps": 4', "[4]", "null", ""]
+    bad = ['{"n_steps": 4},"x":{}', '{"n_steps": 4} xx', '{"n_steps": 4}, {}', '{"n_steps": 4', "[4]", "null", ""]
     df = spark.createDataFrame([(b, b in good) for b in good + bad], "body string, good boolean")
     parsed = df.select("good", json_object(F.col("body")).isNotNull().alias("valid"), integral_field(F.col("body"), "n_steps").alias("n"))
     for row in parsed.collect():

@@ -65,7 +65,8 @@ def json_object(body: Column) -> Column:
     """
     wrapped = F.concat(F.lit('{"body":'), body, F.lit("}"))
     parsed = F.from_json(wrapped, "map<string,map<string,string>>", {"allowSingleQuotes": "false"})
-    return F.try_element_at(parsed, F.lit("body"))
+    # A body that closes its object early would add fields to the outer one.
+    return F.when(F.size(parsed) == 1, F.try_element_at(parsed, F.lit("body")))
 
 
 def integral_field(body: Column, field: str) -> Column:

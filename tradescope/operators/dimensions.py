@@ -353,7 +353,7 @@ def base_agents(worlds: DataFrame) -> DataFrame:
         "name",
         "type",
         "agent_ord",
-        F.coalesce(profile["input_product"], F.col("entry_input")).cast("int").alias("input_product"),
+        F.coalesce(nan_to_null(profile["input_product"]), nan_to_null(F.col("entry_input"))).try_cast("int").alias("input_product"),
         least_number(profile["costs"]).alias("cost"),
         nan_to_null(F.try_element_at(balances, name)).alias("initial_balance"),
         paired.alias("is_default"),

@@ -189,9 +189,9 @@ def negotiation_trace(negotiations: DataFrame) -> DataFrame:
             F.lit(0).alias("kind"),
             o["sender"].alias("sender"),
             o["index"].alias("index"),
-            F.get(o["terms"], 0).cast("bigint").alias("quantity"),
-            F.get(o["terms"], 1).cast("int").alias("delivery_step"),
-            F.get(o["terms"], 2).alias("unit_price"),
+            nan_to_null(F.get(o["terms"], 0)).try_cast("bigint").alias("quantity"),
+            nan_to_null(F.get(o["terms"], 1)).try_cast("int").alias("delivery_step"),
+            nan_to_null(F.get(o["terms"], 2)).alias("unit_price"),
         ),
     )
     agreed = (
