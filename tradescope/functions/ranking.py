@@ -34,3 +34,20 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
         .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
         .drop("_pid", "_local", "_offset")
     )
+
+
+def position_in_group(df: DataFrame, group: Sequence[str], order: Sequence[str], name: str = "position") -> DataFrame:
+    """Add a 1-based position of each row within its group, in the order of some columns.
+
+    Rows are dealt out in ranges of (group, order), so a large group spreads
+    over several tasks. Columns must not be null in `group`.
+    """
+    shared_folder(df.sparkSession)
+    keys = [*group, *order]
+    ranged = df.repartitionByRange(*keys).withColumn("_pid", F.spark_partition_id()).checkpoint()
+    before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    counts = ranged.groupBy(*group, "_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(*group, "_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    within = Window.partitionBy(*group, "_pid").orderBy(*order)
+    numbered = ranged.join(offsets, [*group, "_pid"])
+    return numbered.withColumn(name, (F.col("_before") + F.row_number().over(within)).cast("int")).drop("_pid", "_before")

@@ -25,6 +25,7 @@ from tradescope.functions.columns import (
     last_segment,
     least_number,
     nan_to_null,
+    parent_folder,
     short_type,
 )
 from tradescope.functions.ranking import global_position
@@ -204,6 +205,21 @@ def quarantine_worlds(candidates: DataFrame) -> DataFrame:
     return candidates.where(F.col("reason").isNotNull()).select("path", "reason")
 
 
+def rejects_by_tournament(quarantine: DataFrame, runs: DataFrame, assigned: DataFrame) -> DataFrame:
+    """Quarantined world folders per tournament and reason.
+
+    A folder belongs to the tournament around it and to every tournament whose
+    assigned configs name it, or to 'none'. It counts once for each tournament
+    name.  Columns: tournament, reason, n.
+    """
+    around = runs.where(F.col("kind") == "tournament").select(F.col("path").alias("owner"))
+    inside = quarantine.join(around, parent_folder(F.col("path")) == F.col("owner"))
+    owners = inside.select("path", last_segment(F.col("owner")).alias("tournament"))
+    owners = owners.union(assigned.select("path", "tournament")).distinct().withColumnRenamed("path", "named")
+    owned = quarantine.join(owners, F.col("path").eqNullSafe(F.col("named")), "left")
+    return owned.groupBy(F.coalesce("tournament", F.lit("none")).alias("tournament"), "reason").agg(F.count(F.lit(1)).alias("n"))
+
+
 def build_worlds(
     candidates: DataFrame,
     runs: DataFrame,

@@ -261,3 +261,54 @@ def contract_lineage(contracts: DataFrame, offers: DataFrame) -> DataFrame:
         )],
     )
     return keyed.select(*LINEAGE_COLUMNS).unionByName(unkeyed.select(*LINEAGE_COLUMNS))
+
+
+NEGOTIATION_STAT_KEYS = ("tournament", "world", "product", "seller", "buyer", "seller_type", "buyer_type", "step")
+
+
+def build_negotiation_stats(negotiations: DataFrame) -> DataFrame:
+    """Outcomes, rounds and agreed terms per world, product, party pair and step of the negotiations' end.
+
+    Missing values in the keys form groups of their own, so the counts add up
+    to all negotiations.  Columns: see NEGOTIATION_STAT_KEYS, then relative_time, n_total, n_agreed,
+    n_broken, n_timedout, mean_rounds, agreed_quantity, agreed_unit_price, agreed_total_price.
+    """
+    broken, timedout = (F.coalesce(F.col(c), F.lit(False)) for c in ("broken", "timedout"))
+    agreed = ~broken & ~timedout
+    price = F.when(agreed, F.col("quantity") * F.col("unit_price"))
+    grouped = negotiations.groupBy(*NEGOTIATION_STAT_KEYS).agg(
+        F.first("relative_time").alias("relative_time"),
+        F.count(F.lit(1)).alias("n_total"),
+        F.count_if(agreed).alias("n_agreed"),
+        F.count_if(broken).alias("n_broken"),
+        F.count_if(timedout & ~broken).alias("n_timedout"),
+        F.avg("rounds").alias("mean_rounds"),
+        F.coalesce(F.sum(F.when(agreed, F.col("quantity"))), F.lit(0)).alias("agreed_quantity"),
+        F.coalesce(F.sum(price), F.lit(0.0)).alias("agreed_total_price"),
+    )
+    unit_price = F.when(F.col("agreed_quantity") == 0, 0.0).otherwise(F.try_divide("agreed_total_price", "agreed_quantity"))
+    return grouped.select(
+        *NEGOTIATION_STAT_KEYS, "relative_time", "n_total", "n_agreed", "n_broken", "n_timedout", "mean_rounds",
+        "agreed_quantity", unit_price.alias("agreed_unit_price"), "agreed_total_price",
+    )
+
+
+def negotiation_concessions(negotiations: DataFrame) -> DataFrame:
+    """How far each sender of each negotiation moved its price towards the other side.
+
+    A negotiation's offers lie in its row, so nothing is shuffled. Offers
+    without a price are passed over.
+    Columns: tournament, world, negotiation, sender, n_offers, first_price, last_price, concession.
+    """
+    senders = negotiations.select(
+        "tournament", "world", F.col("id").alias("negotiation"), "buyer", F.explode("offers_map").alias("sender", "offers")
+    ).where(F.size("offers") > 0)
+    prices = F.filter(F.transform("offers", lambda o: nan_to_null(F.get(o, 2))), lambda p: p.isNotNull())
+    rows = senders.withColumn("prices", prices).withColumns(
+        {"first_price": F.get("prices", 0), "last_price": F.try_element_at("prices", F.lit(-1))}
+    )
+    raised = F.col("last_price") - F.col("first_price")
+    return rows.select(
+        "tournament", "world", "negotiation", "sender", F.size("prices").cast("bigint").alias("n_offers"),
+        "first_price", "last_price", F.when(F.col("sender") == F.col("buyer"), raised).otherwise(-raised).alias("concession"),
+    )

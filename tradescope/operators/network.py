@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradescope.constants import BUYER, SELLER, SYSTEM_TYPE
+from tradescope.functions.ranking import position_in_group
 
 EDGE_COLUMNS = ("tournament", "world", "seller", "buyer", "total_price", "quantity", "unit_price", "n", "width")
 
@@ -35,9 +36,12 @@ def trade_edges(
     The width scales each edge's value between lo and hi within its world (lo
     when all edges of the world are equal).  Columns: see EDGE_COLUMNS.
     """
-    kept = _event_window(contracts, event, steps, times)
+    return _edges(_event_window(contracts, event, steps, times), lo, hi)
+
+
+def _edges(trades: DataFrame, lo: float, hi: float) -> DataFrame:
     value = F.col("quantity") * F.col("unit_price")
-    edges = kept.groupBy("tournament", "world", "seller", "buyer").agg(
+    edges = trades.groupBy("tournament", "world", "seller", "buyer").agg(
         F.coalesce(F.sum(value), F.lit(0.0)).alias("total_price"),
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("quantity"),
         F.coalesce(F.avg("unit_price"), F.lit(0.0)).alias("unit_price"),
@@ -51,6 +55,30 @@ def trade_edges(
     return edges.withColumn("width", width).select(*EDGE_COLUMNS)
 
 
+def negotiation_edges(
+    negotiations: DataFrame,
+    condition: str = "step",
+    steps: Sequence[float] | None = None,
+    times: Sequence[float] | None = None,
+    lo: float = 1.0,
+    hi: float = 7.0,
+) -> DataFrame:
+    """Seller -> buyer edges per world of all negotiations, with what was agreed.
+
+    The ranges apply to the step at which negotiations ended, or with the
+    condition 'delivery_step' to the agreed delivery. A pair that never agreed
+    has an edge of value 0.  Columns: see EDGE_COLUMNS.
+    """
+    times_of = {"step": "relative_time", "delivery_step": "delivery_relative_time"}
+    if condition not in times_of:
+        raise ValueError(f"condition must be one of {sorted(times_of)}")
+    kept = negotiations.where(F.col(condition).isNotNull())
+    for column, limits in ((condition, steps), (times_of[condition], times)):
+        if limits is not None:
+            kept = kept.where(F.col(column).between(*limits))
+    return _edges(kept, lo, hi)
+
+
 NODE_COLUMNS = ("tournament", "world", "name", "type", "level", "slot", "final_score", "cost", "weight")
 
 
@@ -123,24 +151,77 @@ def pair_ledger(
         rows = rows.where(F.coalesce(F.col("signed_step").between(steps[0], steps[1]), F.lit(False)))
     if times is not None:
         rows = rows.where(F.coalesce(F.col("signed_relative_time").between(times[0], times[1]), F.lit(False)))
-    # Steps are small integers, so an edge's rows fall into few (signed, delivery)
-    # cells.  Counting the cells first gives each cell's offset from a window
-    # over the small cell table; rows are then numbered only within their cell.
-    # A hot edge therefore spreads over as many tasks as it has cells.
-    # Steps are non-negative, so the largest int stands for a missing step and
-    # keeps missing steps last; plain equi-join keys then let the numbering
-    # window reuse the join's partitioning.
+    return _in_ledger_order(rows, "signed_step").select(*LEDGER_COLUMNS)
+
+
+def _in_ledger_order(rows: DataFrame, step: str) -> DataFrame:
+    """Number the trades of each edge by a step, then by delivery, missing ones last, then by id."""
+    # Steps are non-negative, so the largest int stands for a missing step and keeps missing steps last.
     last = F.lit(2**31 - 1)
-    edge = ["tournament", "world", "seller", "buyer"]
-    cell = [*edge, "_signed", "_delivery"]
-    rows = rows.withColumn("_signed", F.coalesce("signed_step", last)).withColumn(
-        "_delivery", F.coalesce("delivery_step", last)
+    ordered = rows.withColumns({"_step": F.coalesce(step, last), "_delivery": F.coalesce("delivery_step", last)})
+    return position_in_group(ordered, ["tournament", "world", "seller", "buyer"], ["_step", "_delivery", "id"])
+
+
+NEGOTIATION_LEDGER_COLUMNS = (
+    "tournament", "world", "seller", "buyer", "id", "position", "step", "delivery_step", "quantity", "unit_price",
+    "rounds", "timedout", "broken",
+)
+
+
+def negotiation_ledger(
+    negotiations: DataFrame,
+    worlds: Sequence[str] | None = None,
+    seller: str | None = None,
+    buyer: str | None = None,
+    steps: Sequence[float] | None = None,
+    times: Sequence[float] | None = None,
+) -> DataFrame:
+    """The negotiations behind network edges in ledger order (end step, then delivery, nulls last).
+
+    Columns: see NEGOTIATION_LEDGER_COLUMNS.
+    """
+    rows = negotiations.select(*(c for c in NEGOTIATION_LEDGER_COLUMNS if c != "position"), "relative_time")
+    if worlds is not None:
+        rows = rows.where(F.col("world").isin(list(worlds)))
+    for column, party in (("seller", seller), ("buyer", buyer)):
+        if party is not None:
+            rows = rows.where(F.col(column) == party)
+    for column, limits in (("step", steps), ("relative_time", times)):
+        if limits is not None:
+            rows = rows.where(F.col(column).between(*limits))
+    return _in_ledger_order(rows, "step").select(*NEGOTIATION_LEDGER_COLUMNS)
+
+
+FLOW_KEYS = ("tournament", "world", "step", "seller_level", "buyer_level")
+
+
+def level_flows(contracts: DataFrame, agents: DataFrame, event: str = "signed") -> DataFrame:
+    """Trade between production levels per world and step of an event.
+
+    Levels count from the least input_product of all agents. SELLER stands
+    before the first level and BUYER after the world's last one. Parties
+    without a level have a null one.  Columns: see FLOW_KEYS, then n, quantity, total_price.
+    """
+    # One row, so its broadcast has a fixed size.
+    least = agents.agg(F.min("input_product").alias("_base"))
+    levels = agents.join(F.broadcast(least)).withColumn("_level", F.col("input_product") - F.col("_base"))
+    levels = levels.groupBy("tournament", "world", "name").agg(F.max("_level").alias("_level"))
+    # A world's agents are bounded by the simulation, not by the data.
+    levels = levels.groupBy("tournament", "world").agg(
+        F.map_from_entries(F.collect_list(F.struct("name", "_level"))).alias("_levels"), F.max("_level").alias("_top")
+    )
+
+    def level(party: str) -> Column:
+        name = F.col(party)
+        found = F.when(name == SELLER, F.lit(-1)).when(name == BUYER, F.col("_top") + 1)
+        return found.otherwise(F.try_element_at("_levels", name)).cast("int").alias(f"{party}_level")
+
+    rows = contracts.where(F.col(f"{event}_step").isNotNull()).join(levels, ["tournament", "world"], "left")
+    rows = rows.select(
+        "tournament", "world", F.col(f"{event}_step").alias("step"), level("seller"), level("buyer"), "quantity", "unit_price"
+    )
+    return rows.groupBy(*FLOW_KEYS).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.coalesce(F.sum("quantity"), F.lit(0)).alias("quantity"),
+        F.coalesce(F.sum(F.col("quantity") * F.col("unit_price")), F.lit(0.0)).alias("total_price"),
     )
-    cells = rows.groupBy(*cell).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*edge).orderBy("_signed", "_delivery").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = cells.select(*cell, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    joined = rows.join(offsets, cell)
-    within = Window.partitionBy(*cell).orderBy("id")
-    return joined.withColumn(
-        "position", (F.col("_before") + F.row_number().over(within)).cast("int")
-    ).select(*LEDGER_COLUMNS)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradescope.functions.order_statistics import exact_quantiles
+
 
 def agent_label(by: str = "type", per_level: bool = True) -> Column:
     """Label of an agent: its type or name, plus '@<input_product>' when per level."""
@@ -49,6 +51,7 @@ def score_totals(agents: DataFrame, by: str = "type", per_level: bool = True) ->
 
 
 QUARTILES = (0.25, 0.5, 0.75)
+QUARTILE_NAMES = ("q25", "median", "q75")
 
 
 def score_factors(agents: DataFrame, factor: str = "input_product", by: str = "type") -> DataFrame:
@@ -60,18 +63,83 @@ def score_factors(agents: DataFrame, factor: str = "input_product", by: str = "t
     rows = agents.select(
         F.col(by).alias("type"), F.col(factor).cast("string").alias("factor"), "final_score"
     ).where(F.col("type").isNotNull() & F.col("factor").isNotNull() & F.col("final_score").isNotNull())
-    stats = rows.groupBy("type", "factor").agg(
-        F.count("final_score").alias("count"),
+    return _distribution(rows, ["type", "factor"]).select(
+        "type", "factor", F.col("n").alias("count"), "mean", "std", "min", *QUARTILE_NAMES, "max"
+    )
+
+
+def _distribution(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Numbers of rows and scores, and the distribution of the scores.
+
+    Columns: keys..., agents, n, mean, std, min, q25, median, q75, max.
+    """
+    stats = rows.groupBy(F.struct(*keys).alias("_keys")).agg(
+        F.count(F.lit(1)).alias("agents"),
+        F.count("final_score").alias("n"),
         F.avg("final_score").alias("mean"),
         F.stddev_samp("final_score").alias("std"),
         F.min("final_score").alias("min"),
-        F.percentile("final_score", F.array(*[F.lit(q) for q in QUARTILES])).alias("_q"),
         F.max("final_score").alias("max"),
     )
-    return stats.select(
-        "type", "factor", F.col("count").cast("bigint").alias("count"), "mean", "std", "min",
-        F.get("_q", 0).alias("q25"), F.get("_q", 1).alias("median"), F.get("_q", 2).alias("q75"), "max",
+    quartiles = exact_quantiles(rows, keys, "final_score", QUARTILES).select(F.struct(*keys).alias("_keys"), "quantiles")
+    found = [F.get("quantiles", F.lit(i)).alias(name) for i, name in enumerate(QUARTILE_NAMES)]
+    return stats.join(quartiles, "_keys", "left").select("_keys.*", "agents", "n", "mean", "std", "min", *found, "max")
+
+
+TEXT_FACTORS = ("tournament", "world", "config", "group")
+NUMBER_FACTORS = ("input_product", "cost", "initial_balance", "is_builtin")
+
+
+def score_factor_screen(agents: DataFrame, facet: str = "input_product") -> DataFrame:
+    """Distribution of final scores for every agent attribute at once, by type and value of a facet.
+
+    Default agents are left out, and an agent's config is taken from its
+    world's name. Agents without a type, facet or factor value don't count for
+    that factor. The value of the factor is in value_text or value_number.
+    Columns: factor, facet, type, value_text, value_number, agents, n, mean, std, min, q25, median, q75, max.
+    """
+    played = agents.where(~F.coalesce("is_default", F.lit(False)))
+    played = played.withColumn("config", F.substring_index("world", "_", 1))
+    nothing = {"value_text": F.lit(None).cast("string"), "value_number": F.lit(None).cast("double")}
+    values = [
+        F.struct(F.lit(name).alias("factor"), *({**nothing, column: F.col(name).cast(kind)}[c].alias(c) for c in nothing))
+        for names, column, kind in ((TEXT_FACTORS, "value_text", "string"), (NUMBER_FACTORS, "value_number", "double"))
+        for name in names
+        if name != facet
+    ]
+    rows = played.select(F.col(facet).cast("string").alias("facet"), "type", "final_score", F.explode(F.array(*values)).alias("f"))
+    rows = rows.select("f.*", "facet", "type", "final_score").where(
+        F.col("facet").isNotNull() & F.col("type").isNotNull() & (F.col("value_text").isNotNull() | F.col("value_number").isNotNull())
+    )
+    return _distribution(rows, ["factor", "facet", "type", "value_text", "value_number"])
+
+
+def tournament_standings(agents: DataFrame) -> DataFrame:
+    """Agent types of each tournament ranked by mean final score, with the worlds that each type won.
+
+    Default agents, agents without a type or score, and worlds outside
+    tournaments don't count. On a tie every type with the best score wins the
+    world, and types with equal means share a rank.
+    Columns: tournament, type, rank, n_agents, n_worlds, mean_score, wins.
+    """
+    played = agents.where(
+        ~F.coalesce("is_default", F.lit(False))
+        & (F.col("tournament") != "none")
+        & F.col("type").isNotNull()
+        & F.col("final_score").isNotNull()
+    )
+    in_world = played.groupBy("tournament", "world", "type").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("final_score").alias("score"), F.max("final_score").alias("best")
+    )
+    top = F.max("best").over(Window.partitionBy("tournament", "world"))
+    types = in_world.withColumn("won", (F.col("best") == top).cast("int")).groupBy("tournament", "type").agg(
+        F.sum("n").alias("n_agents"),
+        F.count(F.lit(1)).alias("n_worlds"),
+        (F.sum("score") / F.sum("n")).alias("mean_score"),
+        F.sum("won").cast("bigint").alias("wins"),
     )
+    rank = F.rank().over(Window.partitionBy("tournament").orderBy(F.desc("mean_score")))
+    return types.select("tournament", "type", rank.alias("rank"), "n_agents", "n_worlds", "mean_score", "wins")
 
 
 def score_quantiles_approx(agents: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -98,9 +166,8 @@ def box_summary(agents: DataFrame, value: str = "final_score", by: str = "type")
     rows = agents.select(F.col(by).alias("type"), F.col(value).alias("v")).where(
         F.col("type").isNotNull() & F.col("v").isNotNull()
     )
-    quart = rows.groupBy("type").agg(
-        F.count("v").alias("n"), F.percentile("v", F.array(*[F.lit(q) for q in QUARTILES])).alias("_q")
-    ).select("type", "n", F.get("_q", 0).alias("q1"), F.get("_q", 1).alias("median"), F.get("_q", 2).alias("q3"))
+    quart = rows.groupBy("type").agg(F.count("v").alias("n")).join(exact_quantiles(rows, ["type"], "v", QUARTILES), "type")
+    quart = quart.select("type", "n", *(F.get("quantiles", F.lit(i)).alias(q) for i, q in enumerate(("q1", "median", "q3"))))
     iqr = F.col("q3") - F.col("q1")
     fenced = quart.withColumn("_lo", F.col("q1") - 1.5 * iqr).withColumn("_hi", F.col("q3") + 1.5 * iqr)
     joined = rows.join(fenced, "type")

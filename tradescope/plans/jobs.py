@@ -11,12 +11,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradescope.constants import AGENT_STAT_COLUMNS
 from tradescope.operators import contracts as C
+from tradescope.operators import dimensions as D
+from tradescope.operators import integrity as I
 from tradescope.operators import negotiations as N
 from tradescope.operators import network as NW
 from tradescope.operators import overview as O
 from tradescope.operators import profile as P
+from tradescope.operators import reports as R
+from tradescope.operators import runs as RUNS
 from tradescope.operators import scores as SC
 from tradescope.operators import selection as SEL
 from tradescope.operators import series as SER
@@ -68,10 +71,13 @@ def quarantine_worlds(spark: SparkSession, folder: str) -> DataFrame:
     return _compiler(spark, folder).quarantine
 
 
-def infer_world_configs(spark: SparkSession, folder: str) -> DataFrame:
-    from tradescope.operators.dimensions import infer_world_configs as infer
+def world_rejects_by_tournament(spark: SparkSession, folder: str) -> DataFrame:
+    c = _compiler(spark, folder)
+    return D.rejects_by_tournament(c.quarantine, c.runs, RUNS.assigned_worlds(c.runs, c.raw.json_docs, c.path_map))
+
 
-    return infer(_compiler(spark, folder).worlds)
+def infer_world_configs(spark: SparkSession, folder: str) -> DataFrame:
+    return D.infer_world_configs(_compiler(spark, folder).worlds)
 
 
 # -- facts ------------------------------------------------------------------------------
@@ -99,6 +105,10 @@ def build_negotiations(spark: SparkSession, folder: str) -> DataFrame:
     return _compiler(spark, folder).negotiations
 
 
+def build_negotiation_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return N.build_negotiation_stats(_compiler(spark, folder).negotiations)
+
+
 def build_offers(spark: SparkSession, folder: str) -> DataFrame:
     return _compiler(spark, folder).offers
 
@@ -115,6 +125,11 @@ def trade_rollup_by_party(spark: SparkSession, folder: str) -> DataFrame:
     return C.rollup_by_party(_compiler(spark, folder).contract_stats, "seller")
 
 
+def check_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    c = _compiler(spark, folder)
+    return I.check_dataset(c.agents, c.contracts, c.negotiations, c.breaches)
+
+
 # -- exploration ------------------------------------------------------------------------
 def describe_tables(spark: SparkSession, folder: str) -> DataFrame:
     return DS.describe_tables(spark, _compiler(spark, folder).tables())
@@ -213,76 +228,61 @@ def filter_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # -- time series ------------------------------------------------------------------------
-def _selected_agent_stats(c: LogCompiler) -> DataFrame:
-    chosen = SEL.select_agents(c.agents).select("tournament", "world", "name")
-    return c.agent_stats.join(chosen, ["tournament", "world", "name"], "left_semi")
-
-
 def world_series(spark: SparkSession, folder: str) -> DataFrame:
-    stats = _compiler(spark, folder).world_stats
-    return SER.band(stats, ["tournament", "world", "relative_time", "metric"])
+    return R.report(_compiler(spark, folder).table, "world_series")
 
 
 def product_series(spark: SparkSession, folder: str) -> DataFrame:
-    return SER.series(_compiler(spark, folder).product_stats, ["product"], ["trading_price"])
+    return R.report(_compiler(spark, folder).table, "product_series")
 
 
 def agent_type_series(spark: SparkSession, folder: str) -> DataFrame:
-    stats = SER.bankruptcy_as_rate(_selected_agent_stats(_compiler(spark, folder)))
-    return SER.series(stats, ["type"], list(AGENT_STAT_COLUMNS))
+    return R.report(_compiler(spark, folder).table, "agent_type_series")
 
 
 def agent_series(spark: SparkSession, folder: str) -> DataFrame:
-    return SER.series(_selected_agent_stats(_compiler(spark, folder)), ["name"], ["balance", "score"])
-
-
-def _participant_stats(c: LogCompiler) -> DataFrame:
-    return SEL.filter_participants(c.contract_stats, SEL.select_agents(c.agents), c.worlds)
+    return R.report(_compiler(spark, folder).table, "agent_series")
 
 
 def trade_series_world(spark: SparkSession, folder: str) -> DataFrame:
-    stats = _participant_stats(_compiler(spark, folder))
-    return SER.series(stats, ["tournament", "world"], list(C.measure_columns()))
+    return R.report(_compiler(spark, folder).table, "trade_series_world")
 
 
 def trade_series_type_pair(spark: SparkSession, folder: str) -> DataFrame:
-    stats = SER.with_pair_labels(_participant_stats(_compiler(spark, folder)))
-    return SER.series(stats, ["agent_type"], list(C.measure_columns()))
+    return R.report(_compiler(spark, folder).table, "trade_series_type_pair")
 
 
 def trade_series_agent_pair(spark: SparkSession, folder: str) -> DataFrame:
-    stats = SER.with_pair_labels(_participant_stats(_compiler(spark, folder)))
-    return SER.series(stats, ["agent"], list(C.measure_columns()))
+    return R.report(_compiler(spark, folder).table, "trade_series_agent_pair")
 
 
 def trade_series_product(spark: SparkSession, folder: str) -> DataFrame:
-    stats = _participant_stats(_compiler(spark, folder))
-    return SER.series(stats, ["product"], list(C.measure_columns()))
-
-
-def _side_rollup(c: LogCompiler, side: str) -> DataFrame:
-    rollup = C.rollup_by_party(c.contract_stats, side)
-    return SEL.filter_party(rollup, SEL.select_agents(c.agents), "party")
+    return R.report(_compiler(spark, folder).table, "trade_series_product")
 
 
 def trade_series_seller(spark: SparkSession, folder: str) -> DataFrame:
-    rows = _side_rollup(_compiler(spark, folder), "seller").withColumnRenamed("party", "seller")
-    return SER.series(rows, ["seller"], list(C.measure_columns()))
+    return R.report(_compiler(spark, folder).table, "trade_series_seller")
 
 
 def trade_series_buyer(spark: SparkSession, folder: str) -> DataFrame:
-    rows = _side_rollup(_compiler(spark, folder), "buyer").withColumnRenamed("party", "buyer")
-    return SER.series(rows, ["buyer"], list(C.measure_columns()))
+    return R.report(_compiler(spark, folder).table, "trade_series_buyer")
 
 
 def trade_series_seller_type(spark: SparkSession, folder: str) -> DataFrame:
-    rows = _side_rollup(_compiler(spark, folder), "seller").withColumnRenamed("party_type", "seller_type")
-    return SER.series(rows, ["seller_type"], list(C.measure_columns()))
+    return R.report(_compiler(spark, folder).table, "trade_series_seller_type")
 
 
 def trade_series_buyer_type(spark: SparkSession, folder: str) -> DataFrame:
-    rows = _side_rollup(_compiler(spark, folder), "buyer").withColumnRenamed("party_type", "buyer_type")
-    return SER.series(rows, ["buyer_type"], list(C.measure_columns()))
+    return R.report(_compiler(spark, folder).table, "trade_series_buyer_type")
+
+
+def tournament_reports(spark: SparkSession, folder: str) -> DataFrame:
+    return R.tournament_reports(_compiler(spark, folder).table)
+
+
+def _side_rollup(c: LogCompiler, side: str) -> DataFrame:
+    rollup = C.rollup_by_party(c.contract_stats, side)
+    return SEL.filter_party(rollup, SEL.select_agents(c.agents), "party")
 
 
 def bootstrap_band(spark: SparkSession, folder: str) -> DataFrame:
@@ -311,6 +311,23 @@ def pair_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return NW.pair_ledger(_compiler(spark, folder).contracts)
 
 
+def negotiation_edges(spark: SparkSession, folder: str) -> DataFrame:
+    return NW.negotiation_edges(_compiler(spark, folder).negotiations)
+
+
+def negotiation_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    return NW.negotiation_ledger(_compiler(spark, folder).negotiations)
+
+
+def agent_level_flows(spark: SparkSession, folder: str) -> DataFrame:
+    c = _compiler(spark, folder)
+    return NW.level_flows(c.contracts, c.agents)
+
+
+def negotiation_concessions(spark: SparkSession, folder: str) -> DataFrame:
+    return N.negotiation_concessions(_compiler(spark, folder).negotiation_rows)
+
+
 def negotiation_trace(spark: SparkSession, folder: str) -> DataFrame:
     return N.negotiation_trace(_compiler(spark, folder).negotiation_rows)
 
@@ -337,6 +354,14 @@ def score_factors(spark: SparkSession, folder: str) -> DataFrame:
     return SC.score_factors(_compiler(spark, folder).agents, factor="input_product")
 
 
+def score_factor_screen(spark: SparkSession, folder: str) -> DataFrame:
+    return SC.score_factor_screen(_compiler(spark, folder).agents)
+
+
+def tournament_standings(spark: SparkSession, folder: str) -> DataFrame:
+    return SC.tournament_standings(_compiler(spark, folder).agents)
+
+
 def score_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     return SC.score_quantiles_approx(_compiler(spark, folder).agents)
 
@@ -362,9 +387,8 @@ def breach_summary_by_type(spark: SparkSession, folder: str) -> DataFrame:
 
 def signed_value_by_seller_type(spark: SparkSession, folder: str) -> DataFrame:
     """The headline question: how signed trade value per seller evolves for each seller type."""
-    rows = _side_rollup(_compiler(spark, folder), "seller").withColumnRenamed("party_type", "seller_type")
-    return SER.series(rows, ["seller_type"], ["signed_total_price"]).drop("metric")
-
+    chosen = R.Selection(metrics=["signed_total_price"])
+    return R.report(_compiler(spark, folder).table, "trade_series_seller_type", chosen).drop("metric")
 
 
 # -- streams ----------------------------------------------------------------------------
