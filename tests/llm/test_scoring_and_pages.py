@@ -31,27 +31,36 @@ def test_scores_match_plain_bigram_models(spark, tmp_path):
         single = Counter(w for i in rows for w in words[i])
         return single, Counter(p for i in rows for p in zip(words[i], words[i][1:]))
 
-    models = model(target), model(range(len(texts)))
-    vocabulary = len(models[1][0])
+    vocabulary = len(model(range(len(texts)))[0])
     assert len(got) == len(texts)
     for i, own in enumerate(words):
         assert got[i].n_tokens == len(own)
         if not own:
             assert got[i].difference is None
             continue
-        losses = []
-        for single, pairs in models:
+        # Neither model counts the text itself, and the target starts from the background.
+        losses, start = [], dict.fromkeys(own, 1 / vocabulary)
+        for single, pairs in (model(set(range(len(texts))) - {i}), model(target - {i})):
             total = 0.0
+            share = {w: (single[w] + 0.5 * vocabulary * start[w]) / (sum(single.values()) + 0.5 * vocabulary) for w in own}
             for k, w in enumerate(own):
-                p = (single[w] + 0.5) / (sum(single.values()) + 0.5 * vocabulary)
-                if k:
-                    p = 0.6 * p + 0.4 * pairs[own[k - 1], w] / max(single[own[k - 1]], 1)
-                total -= math.log(p)
+                seen = single[own[k - 1]] if k else 0
+                total -= math.log(0.6 * share[w] + 0.4 * pairs[own[k - 1], w] / seen if seen else share[w])
             losses.append(total / len(own))
-        assert [got[i].target_loss, got[i].background_loss] == pytest.approx(losses, rel=0.01)
+            start = share
+        assert [got[i].background_loss, got[i].target_loss] == pytest.approx(losses, rel=0.01)
     assert got[30].difference < min(got[i].difference for i in range(9, 29))
 
 
+def test_texts_of_the_target_score_like_others_of_their_kind(spark):
+    rng = random.Random(5)
+    docs = documents(spark, [prose(rng, 60) for _ in range(400)])
+    scores = lm_scoring.losses(docs, docs.where("doc_id % 2 = 0"))
+    difference = F.avg(F.col("target_loss") - F.col("background_loss"))
+    means = {r[0]: r[1] for r in scores.groupBy(F.col("doc_id") % 2).agg(difference).collect()}
+    assert means[0] == pytest.approx(means[1], abs=0.1)
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style></head><body class="has-sidebar">
 <header><a href="/">Home of the site</a></header><nav><ul><li><a href=a>One</a><li><a href=b>Two</a></ul></nav>
 <div class="cookie-notice">We use cookies for everything that you do on this page, and more.</div>

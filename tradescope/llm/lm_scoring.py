@@ -3,7 +3,10 @@
 Two bigram models of the same form are counted: one on the target documents,
 one on all documents. They share one vocabulary, the words of all documents. A
 text's score is its loss per token under the target model minus that under the
-background model: the lower, the more it reads like the target.
+background model: the lower, the more it reads like the target. Both models
+leave out what they counted in the text itself, so being part of the target
+doesn't make a text look like it. The target model starts from the shares of the
+background model, so words that it has not seen don't look likelier there.
 
 Every word and every pair of neighbours has a count of its own, named by a
 64-bit hash. Texts are handled in runs of a few megabytes. A run sends each of
@@ -22,29 +25,43 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
-from tradescope.llm.columns import briefly_stored, stored
-from tradescope.llm.hashing import FACTORS, RUN_BYTES, WORD_BYTES, byte_runs, hashed_words, lower_ascii, mixed
+from tradescope.llm.columns import briefly_stored, parked, stored
+from tradescope.llm.hashing import FACTORS, WORD_BYTES, byte_runs, hashed_words, lower_ascii, mixed
 
 RANGE_BYTES = 16_000_000  # of text for each range of hashes
 LEAST_RANGE_BITS = 10
-PIECE = "run long, first long, last long, range long"
 SCORED = "n_tokens long, target_loss double, background_loss double"
 
 
-@F.arrow_udf(LongType())
-def _run_of(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    """The first row of the run that a row belongs to, from the rows' numbers and sizes."""
-    run, filled = -1, 0
-    for rows, sizes in batches:
-        runs = []
-        for row, size in zip(rows.to_pylist(), sizes.to_pylist(), strict=True):
-            if run < 0 or filled + size > RUN_BYTES:
-                run, filled = row, 0
-            filled += size
-            runs.append(run)
-        yield pa.array(runs, pa.int64())
+def _runs(docs: DataFrame) -> DataFrame:
+    """Runs of documents: their identifiers, the ends of their texts in bytes, and the compressed texts."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, content, bounds in byte_runs(batch.column(1)):
+                ids = batch.column(0).slice(first, len(bounds) - 1)
+                columns = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in (ids, pa.array(bounds[1:]))]
+                text = pa.compress(content.tobytes(), "zstd", asbytes=True)
+                yield pa.RecordBatch.from_arrays([*columns, pa.array([text], pa.binary())], ["doc_ids", "ends", "texts"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    runs = docs.select("doc_id", "text").mapInArrow(pack, f"doc_ids array<{kind}>, ends array<long>, texts binary")
+    return runs.withColumn("run", F.monotonically_increasing_id())
+
+
+def _texts(ends: pa.Scalar, texts: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a run's texts and their bounds."""
+    bounds = np.append(0, ends.values.to_numpy())
+    return np.frombuffer(pa.decompress(texts.as_buffer(), int(bounds[-1]), "zstd"), np.uint8), bounds
+
+
+def _marked(places: pa.Scalar, rows: int) -> np.ndarray:
+    """Which of a run's rows are in the target, given their places (null: none)."""
+    marked = np.zeros(rows, bool)
+    if places.is_valid:
+        marked[places.values.to_numpy()] = True
+    return marked
 
 
 def _grams(content: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -70,55 +87,50 @@ def _counted(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[starts], np.diff(np.append(starts, len(ordered)))
 
 
-def _packed(ordered: np.ndarray) -> bytes:
-    """Sorted hashes as differences, high bytes apart from low ones, which compresses better."""
-    return np.diff(ordered, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+def _planes(values: np.ndarray) -> bytes:
+    """Numbers with their high bytes apart from the low ones, which compresses better."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
 
 
-def _unpacked(packed: pa.Scalar) -> np.ndarray:
-    planes = np.frombuffer(packed.as_buffer(), np.uint8).reshape(8, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
+def _from_planes(packed: pa.Scalar, kind: type) -> np.ndarray:
+    planes = np.frombuffer(packed.as_buffer(), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
-def _sent(texts: DataFrame, bits: int) -> DataFrame:
-    """For each piece of a run and range of hashes, the words and pairs with their counts in target and all documents."""
+def _sent(runs: DataFrame, bits: int) -> DataFrame:
+    """For each run and range of hashes, the words and pairs with their counts in target and all documents."""
     borders = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, runs, target = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("row", "run", "in_target"))
-            # A run may be read in several pieces; the rows of each follow each other.
-            cuts = np.flatnonzero((np.diff(runs) != 0) | (np.diff(rows) != 1)) + 1
-            for start, end in zip([0, *cuts], [*cuts, len(rows)], strict=True):
-                for at, content, bounds in byte_runs(batch.column("text").slice(start, end - start)):
-                    first = start + at
-                    last = first + len(bounds) - 2
-                    grams, ends, own = _grams(content, bounds)
-                    if not len(grams):
-                        continue
-                    chosen = np.repeat(target[first : last + 1], np.diff(own))
-                    keys, n = _counted(grams)
-                    counts = np.zeros((2, len(keys)), np.int32)
-                    found, n_target = _counted(grams[np.concatenate([chosen, chosen[ends]])])
-                    counts[0, np.searchsorted(keys, found)] = n_target
-                    counts[1] = n
-                    edges = np.concatenate([[0], np.searchsorted(keys, borders), [len(keys)]])
-                    used = np.flatnonzero(np.diff(edges))
-                    parts = [slice(edges[k], edges[k + 1]) for k in used]
-                    piece = [np.full(len(used), x) for x in (runs[first], rows[first], rows[last])]
-                    blobs = [[_packed(keys[p]) for p in parts], [counts[:, p].tobytes() for p in parts]]
-                    yield pa.RecordBatch.from_arrays(
-                        [*map(pa.array, (*piece, used)), *(pa.array(b, pa.binary()) for b in blobs)],
-                        ["run", "first", "last", "range", "grams", "counts"],
-                    )
-
-    return texts.select("row", "run", "in_target", "text").mapInArrow(send, f"{PIECE}, grams binary, counts binary")
+            for run, places, *packed in zip(*(batch.column(c) for c in ("run", "places", "ends", "texts")), strict=True):
+                content, bounds = _texts(*packed)
+                grams, ends, own = _grams(content, bounds)
+                if not len(grams):
+                    continue
+                chosen = np.repeat(_marked(places, len(bounds) - 1), np.diff(own))
+                keys, n = _counted(grams)
+                counts = np.zeros((2, len(keys)), np.int32)
+                found, n_target = _counted(grams[np.concatenate([chosen, chosen[ends]])])
+                counts[0, np.searchsorted(keys, found)] = n_target
+                counts[1] = n
+                edges = np.concatenate([[0], np.searchsorted(keys, borders), [len(keys)]])
+                used = np.flatnonzero(np.diff(edges))
+                parts = [slice(edges[k], edges[k + 1]) for k in used]
+                # Hashes are sorted, so their differences are smaller than themselves.
+                hashes = [_planes(np.diff(keys[p], prepend=np.uint64(0))) for p in parts]
+                blobs = [pa.array(b, pa.binary()) for b in (hashes, [_planes(counts[:, p].ravel()) for p in parts])]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([run.as_py()] * len(used)), pa.array(used), *blobs], ["run", "range", "grams", "counts"]
+                )
+
+    return runs.mapInArrow(send, "run long, range long, grams binary, counts binary")
 
 
 def _summed(sent: pa.Table) -> pa.Table:
-    """The counts of one range over all runs, for each piece in the order of what it sent."""
-    keys = [_unpacked(x) for chunk in sent["grams"].chunks for x in chunk]
-    counts = [np.frombuffer(x.as_buffer(), np.int32).reshape(2, -1) for chunk in sent["counts"].chunks for x in chunk]
+    """The counts of one range over all runs, for each run in the order of what it sent."""
+    keys = [np.cumsum(_from_planes(x, np.uint64), dtype=np.uint64) for x in sent["grams"]]
+    counts = [_from_planes(x, np.int32).reshape(2, -1) for x in sent["counts"]]
     joined = np.concatenate(keys)
     order = np.argsort(joined)
     heads = _heads(joined[order])
@@ -129,72 +141,88 @@ def _summed(sent: pa.Table) -> pa.Table:
     words = sums[:, joined[order][heads] & np.uint64(1) == 0]
     # What the range adds to the size of the vocabulary and of both corpora stands in one row.
     totals = [pa.array([int(x), *[0] * (len(keys) - 1)], pa.int64()) for x in (words.shape[1], *words.sum(1))]
-    pieces = [sent[c] for c in ("run", "first", "last", "range")]
     return pa.table(
-        [*pieces, pa.array([b.tobytes() for b in back], pa.binary()), *totals],
-        ["run", "first", "last", "range", "counts", "vocabulary", "target_words", "words"],
+        [sent["run"], sent["range"], pa.array([_planes(b.ravel()) for b in back], pa.binary()), *totals],
+        ["run", "range", "counts", "vocabulary", "target_words", "words"],
     )
 
 
-def _word_losses(counts: np.ndarray, ends: np.ndarray, size: int, vocabulary: int, weight: float) -> np.ndarray:
-    """Loss of each word in nats: its share after the word before, blended with its smoothed share overall.
+def _in_own_text(grams: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """How often each word or pair occurs in its own row, given numbers of grams and rows."""
+    keys = grams * (int(rows.max()) + 1) + rows
+    order = np.argsort(keys)
+    starts = np.flatnonzero(_heads(keys[order]))
+    n = np.diff(np.append(starts, len(keys)))
+    found = np.empty(len(keys), np.int64)
+    found[order] = np.repeat(n, n)
+    return found
+
+
+def _word_shares(counts: np.ndarray, ends: np.ndarray, size: np.ndarray, prior: tuple, weight: float) -> tuple:
+    """Share of each word in a model, alone and after the word before.
 
-    `counts` has those of all words and then those of the pairs, `size` is the number of words in the corpus.
+    `counts` has those of all words and then those of the pairs, `size` the
+    number of words that each word's model has seen, `prior` the counts that
+    words have before any is seen and their sum.
     """
     words, pairs = np.split(counts, [len(counts) - len(ends)])
-    share = (words + 0.5) / (size + 0.5 * vocabulary)
-    share[ends] = weight * pairs / np.maximum(words[ends - 1], 1) + (1 - weight) * share[ends]
-    return -np.log(share)
+    alone = (words + prior[0]) / (size + prior[1])
+    after, before = alone.copy(), words[ends - 1]
+    after[ends] = np.where(before > 0, weight * pairs / np.maximum(before, 1) + (1 - weight) * alone[ends], alone[ends])
+    return alone, after
 
 
-def losses(docs: DataFrame, pair_weight: float = 0.4) -> DataFrame:
+def losses(docs: DataFrame, target: DataFrame, pair_weight: float = 0.4) -> DataFrame:
     """doc_id, n_tokens and the loss per token under the models of the target and of all documents.
 
-    `docs` has doc_id, text and in_target (null counts as false). Texts without
-    a word have no loss (null).
+    `docs` has doc_id and text, `target` the doc_id of the target documents;
+    other columns are not read. Neither model counts the text that it scores.
+    Rows that repeat an identifier are texts of their own. Null identifiers
+    are not in the target. Texts without a word have no loss (null).
     """
-    rows = docs.select("doc_id", "text", F.coalesce("in_target", F.lit(False)).alias("in_target"))
-    rows = rows.withColumns({"row": F.monotonically_increasing_id(), "size": F.coalesce(F.octet_length("text"), F.lit(0))})
-    with briefly_stored(rows.withColumn("run", _run_of("row", "size")), "texts-in-runs") as texts:
-        n_bytes = texts.agg(F.sum("size")).first()[0] or 0
+    with briefly_stored(_runs(docs), "runs-of-texts") as runs:
+        listed = runs.select("run", F.posexplode("doc_ids").alias("place", "doc_id"))
+        chosen = listed.join(target.select("doc_id"), "doc_id", "left_semi")
+        places = parked(chosen.groupBy("run").agg(F.collect_list("place").alias("places")))
+        marked = runs.join(places, "run", "left")
+        n_bytes = runs.agg(F.sum(F.element_at("ends", -1))).first()[0] or 0
         bits = max(LEAST_RANGE_BITS, (n_bytes // RANGE_BYTES).bit_length())
         totals = "vocabulary long, target_words long, words long"
-        summed = _sent(texts, bits).groupBy("range").applyInArrow(_summed, f"{PIECE}, counts binary, {totals}")
+        summed = _sent(marked, bits).groupBy("range").applyInArrow(_summed, f"run long, range long, counts binary, {totals}")
         with briefly_stored(summed, "counts-of-runs") as counts:
             vocabulary, *sizes = (x or 0 for x in counts.agg(*map(F.sum, ("vocabulary", "target_words", "words"))).first())
 
-            def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
-                texts, counts = texts.sort_by("row"), counts.sort_by([("first", "ascending"), ("range", "ascending")])
-                rows, text = texts["row"].to_numpy(), texts["text"].combine_chunks()
-                n, means = np.zeros(len(rows), np.int64), np.zeros((2, len(rows)))
-                firsts, lasts = counts["first"].to_numpy(), counts["last"].to_numpy()
-                sums = [np.frombuffer(x.as_buffer(), np.int64).reshape(2, -1) for c in counts["counts"].chunks for x in c]
-                starts = np.flatnonzero(_heads(firsts))
-                for start, end in zip(starts, [*starts[1:], len(firsts)], strict=True):
-                    own_rows = slice(*np.searchsorted(rows, [firsts[start], lasts[start] + 1]))
-                    ((_, content, bounds),) = byte_runs(text[own_rows])
-                    grams, ends, own = _grams(content, bounds)
+            def score(run: pa.Table, counts: pa.Table) -> pa.Table:
+                content, bounds = _texts(run["ends"][0], run["texts"][0])
+                grams, ends, own = _grams(content, bounds)
+                n = np.diff(own)
+                means = np.zeros((2, len(n)))
+                if len(grams):
                     order = np.argsort(grams)
                     place = np.empty(len(order), np.int64)
                     place[order] = np.cumsum(_heads(grams[order])) - 1
-                    found = np.concatenate(sums[start:end], 1)[:, place]
-                    each = [_word_losses(c, ends, s, vocabulary, pair_weight) for c, s in zip(found, sizes, strict=True)]
-                    total = np.concatenate([np.zeros((2, 1)), np.cumsum(each, 1)], 1)
-                    n[own_rows] = np.diff(own)
-                    means[:, own_rows] = (total[:, own[1:]] - total[:, own[:-1]]) / np.maximum(np.diff(own), 1)
+                    row = np.repeat(np.arange(len(n)), n)
+                    inside = _in_own_text(place, np.append(row, row[ends]))
+                    sums = [_from_planes(x, np.int64).reshape(2, -1) for x in counts.sort_by("range")["counts"]]
+                    found = np.concatenate(sums, 1)[:, place]
+                    # The background comes first, as the target starts from it.
+                    prior = 0.5, 0.5 * vocabulary
+                    for k, counted in ((1, np.ones(len(n), bool)), (0, _marked(run["places"][0], len(n)))):
+                        others = found[k] - inside * np.append(counted[row], counted[row[ends]])
+                        alone, after = _word_shares(others, ends, sizes[k] - (n * counted)[row], prior, pair_weight)
+                        total = np.append(0, np.cumsum(-np.log(after)))
+                        means[k] = (total[own[1:]] - total[own[:-1]]) / np.maximum(n, 1)
+                        prior = alone * prior[1], prior[1]
                 scores = [pa.array(m, mask=n == 0) for m in means]
-                return pa.table([texts["doc_id"], pa.array(n), *scores], ["doc_id", "n_tokens", "target_loss", "background_loss"])
+                return pa.table([run["doc_ids"][0].values, pa.array(n), *scores], ["doc_id", "n_tokens", "target_loss", "background_loss"])
 
-            wanted = texts.select("run", "row", "doc_id", "text").groupBy("run")
-            sums = counts.select("run", "first", "last", "range", "counts").groupBy("run")
             kind = docs.schema["doc_id"].dataType.simpleString()
-            return stored(wanted.cogroup(sums).applyInArrow(score, f"doc_id {kind}, {SCORED}"), "text-losses")
+            scored = marked.groupBy("run").cogroup(counts.select("run", "range", "counts").groupBy("run"))
+            return stored(scored.applyInArrow(score, f"doc_id {kind}, {SCORED}"), "text-losses")
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much more each document reads like those labelled as good than like the corpus (lower is closer)."""
-    docs = spark.read.parquet(os.path.join(folder, "documents.parquet")).select("doc_id", "text")
-    labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))
-    good = labels.where("quality = 1").select("doc_id").distinct().withColumn("in_target", F.lit(True))
-    scored = losses(docs.join(good, "doc_id", "left"))
-    return scored.withColumn("difference", F.col("target_loss") - F.col("background_loss"))
+    docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))
+    good = spark.read.parquet(os.path.join(folder, "labels.parquet")).where("quality = 1")
+    return losses(docs, good).withColumn("difference", F.col("target_loss") - F.col("background_loss"))
