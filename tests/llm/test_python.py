@@ -8,6 +8,7 @@ import re
 import zlib
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from tests.llm.rows import documents, edited, odd_texts, prose, saved
@@ -142,6 +143,22 @@ def test_languages(spark, tmp_path, small_dir):
     assert labels[4].lang in model.languages
 
 
+def test_paths_of_long_texts_equal_a_plain_viterbi():
+    rng = np.random.default_rng(4)
+    scores = rng.normal(0, 4, (9010, 3)).astype(np.float32)
+    found = language._best_path(scores, np.array([0, 0, 9000, 9010]), 8.0)
+    for begin, end in ((0, 9000), (9000, 9010)):
+        total, steps = scores[begin].astype(float), []
+        for row in scores[begin + 1 : end]:
+            best = int(total.argmax())
+            steps.append([k if total[k] >= total[best] - 8 else best for k in range(3)])
+            total = np.maximum(total, total[best] - 8) + row
+        path = [int(total.argmax())]
+        for step in reversed(steps):
+            path.append(step[path[-1]])
+        assert (found[begin:end] != path[::-1]).mean() < 0.001  # near ties may go either way in single precision
+
+
 def test_languages_with_few_distinct_texts(spark):
     few = [("xx", f"zaq wsx {x}") for x in ("cde", "vfr")] * 1000
     many = [("en", f"the word and number {i}") for i in range(500)]

@@ -133,6 +133,7 @@ def test_pipeline(spark, tmp_path):
     assert kept == [44, 42, 41, 40]
     result = corpus_pipeline.run(spark, folder)
     assert {r.doc_id for r in result.collect()} <= set(range(40))
+    assert result.where("size <> doc_id").count() == 0
     assert result.columns == [*columns, "repetition"] and result.where("repetition > 2").count() == 0
 
 
@@ -141,14 +142,35 @@ def test_texts_stay_when_no_row_has_a_language(spark):
     assert {r.doc_id for r in corpus_pipeline.with_language(spark, docs, "").collect()} == {0, 1}
 
 
+def test_only_wanted_languages_stay(spark):
+    english, russian = "these are the first few words of a text", "а это первые слова другого текста на другом языке"
+    texts = [english, "und das hier sind die Wörter eines Textes", russian, f"{english} {russian} {russian}"] * 3
+    languages = F.element_at(F.array(*map(F.lit, ("en", "de", "ru", None))), (F.col("doc_id") % 4 + 1).cast("int"))
+    docs = documents(spark, texts).withColumn("lang", languages)
+    kept = corpus_pipeline.with_language(spark, docs, "", languages=["ru"])
+    assert kept.columns == docs.columns and {r.doc_id % 4 for r in kept.collect()} == {2, 3}
+    pure = corpus_pipeline.with_language(spark, docs, "", languages=["ru"], least_score=0.9)
+    assert {r.doc_id % 4 for r in pure.collect()} == {2}
+
+
+def test_mix_keeps_columns_with_names_of_its_own(spark):
+    docs = documents(spark, ["a b c d", "e f", "g"]).withColumns({"repetition": F.lit("mine"), "target": F.lit(-1)})
+    mixed = corpus_pipeline.mixed_sources(spark, docs, "")
+    assert mixed.columns == [*docs.columns, "repetition_"]
+    assert {(r.repetition, r.target) for r in mixed.collect()} == {("mine", -1)}
+
+
 def test_near_duplicates_with_repeated_and_null_identifiers(spark, tmp_path):
     rng = random.Random(7)
     a, b, c = (prose(rng, 120) for _ in range(3))
     rows = [(1, a), (2, edited(rng, a, 1)), (2, b), (None, c), (None, edited(rng, c, 1)), (3, None)]
     saved(spark.createDataFrame(rows, "doc_id long, text string"), tmp_path)
     docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
-    kept = [(r.doc_id, r.text) for r in corpus_pipeline.without_near_duplicates(spark, docs, str(tmp_path)).collect()]
-    assert len(kept) == 4 and {(1, a), (2, b), (3, None)} < set(kept)
+    # Rows that stand twice in the same place of a file are still told apart.
+    twice = docs.withColumn("copy", F.explode(F.array(F.lit(1), F.lit(2))))
+    for table in (docs, spark.createDataFrame(rows, docs.schema), twice):
+        kept = [(r.doc_id, r.text) for r in corpus_pipeline.without_near_duplicates(spark, table, str(tmp_path)).collect()]
+        assert len(kept) == 4 + (table is twice) and {(1, a), (2, b), (3, None)} < set(kept)
 
 
 def test_empty_pipeline(spark, tmp_path):

@@ -37,6 +37,14 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(cleaned, NOT_WORD), "")
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """The name, with underscores added until no column of the table has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def parked(df: DataFrame) -> DataFrame:
     """Checkpoint a small table in the shared folder: computed once, safe when executors are lost."""
     shared_folder(df.sparkSession)

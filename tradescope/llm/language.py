@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from tradescope.llm.hashing import byte_runs, lower_ascii, word_starts
 
 SLOTS = 1 << 17
-SEGMENT = 2048  # words; changes of language between segments are free, which bounds the steps for long texts
 UNKNOWN = "und"
 LETTERS = np.array([chr(b).isalpha() and b < 128 or b >= 128 for b in range(256)])
 # Scripts by the first byte of their characters in UTF-8: Latin, Greek, Cyrillic, Armenian and Hebrew,
@@ -92,15 +91,10 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = 400) -> Language
 
 
 def _best_path(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndarray:
-    """The best language of each word; all rows take each step together."""
-    counts = np.diff(bounds)
-    pieces = -(-counts // SEGMENT)
-    first = np.repeat(bounds[:-1], pieces)
-    nth = np.arange(len(first)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-    first = first + nth * SEGMENT
-    length = np.minimum(SEGMENT, np.repeat(bounds[1:], pieces) - first)
+    """The best language of each word; all rows take each step together, the longest ones on to their end."""
+    length = np.diff(bounds)
     order = np.argsort(-length, kind="stable")
-    first, length = first[order], length[order]
+    first, length = bounds[:-1][order], length[order]
     active = np.searchsorted(-length, -np.arange(length[0] if len(length) else 0), "left")
     own = np.arange(scores.shape[1], dtype=np.int16)
     total = np.zeros((len(first), scores.shape[1]), np.float32)
@@ -108,10 +102,10 @@ def _best_path(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.nda
     for step, n in enumerate(active):
         so_far = total[:n]
         best = so_far.argmax(1)
-        jump = so_far[np.arange(n), best] - penalty
-        stays = so_far >= jump[:, None]
-        came_from[first[:n] + step] = np.where(stays, own, best[:, None])
-        total[:n] = np.where(stays, so_far, jump[:, None]) + scores[first[:n] + step]
+        # Totals count from the best change of language, so they stay small and exact in long texts.
+        ahead = so_far - (so_far[np.arange(n), best] - penalty)[:, None]
+        came_from[first[:n] + step] = np.where(ahead >= 0, own, best[:, None])
+        total[:n] = np.maximum(ahead, 0) + scores[first[:n] + step]
     path = np.zeros(len(scores), np.int16)
     state = total.argmax(1)
     for step in range(len(active) - 1, -1, -1):
