@@ -116,6 +116,13 @@ def base_spans(t: str) -> list[tuple[int, int, str, int]]:
     return sorted(out)
 
 
+def test_the_whole_word_before_a_match_is_its_context(spark):
+    # Addresses made up for the test.
+    texts = [(0, f"see {'Contact' * 9} \n{' ' * 60}a@b.example"), (1, "a@b.example"), (2, f"{'x' * 30_000} one: c@d.example")]
+    found = personal_data.find_identifiers(spark.createDataFrame(texts, "_row long, text string")).where("kind = 'email'")
+    assert {r._row: r.word for r in found.collect()} == {0: "contact" * 9, 1: "", 2: "one:"}
+
+
 def test_personal_data(spark, folder, texts):
     got = {r.doc_id: r for r in personal_data.personal_data(spark, folder).collect()}
     assert len(got) == len(texts)

@@ -38,11 +38,12 @@ PATTERNS = {
     "number": (r"[0-9](?:[0-9\x20.-](?<![\x20.-][\x20.-]))+(?<=[0-9])", ""),
 }
 FAMILY = {"email": "address", "ip": "number", "card": "number", "phone": "number"}
+LAST_WORD = r"(?<!\S)(\S++)\s*+$"  # starts at words only and never goes back, so its time grows with the text
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 
 def _matches(text: Column, kind: str) -> Column:
-    """Each match with the length of the gap before it and the end of that gap."""
+    """Each match with the length of the gap before it and the last word of that gap."""
     pattern, sign = PATTERNS[kind]
     cut = F.arrays_zip(
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"), F.split(text, pattern).alias("gap")
@@ -53,7 +54,7 @@ def _matches(text: Column, kind: str) -> Column:
             F.lit(kind).alias("kind"),
             x["found"].alias("found"),
             F.length(x["gap"]).alias("skipped"),
-            F.right(x["gap"], F.lit(48)).alias("before"),
+            F.lower(F.regexp_extract(x["gap"], LAST_WORD, 1)).alias("word"),
         ),
     )
     likely = text.rlike("[0-9]") if kind not in ("email", "address") else F.lit(True)
@@ -91,14 +92,13 @@ def find_identifiers(rows: DataFrame, text_col: str = "text") -> DataFrame:
         "begin", F.col("finish") - size
     )
     kept = F.col("found").isNotNull() & _valid(F.col("kind"), F.col("found"))
-    word = F.lower(F.regexp_extract("before", r"(\S+)\s*$", 1))
     return placed.where(kept | (F.coalesce("_pos", F.lit(0)) == 0)).select(
         *others,
         F.when(kept, F.col("kind")).alias("kind"),
         F.when(kept, F.col("found")).alias("found"),
         F.when(kept, F.col("begin")).alias("begin"),
         F.when(kept, F.col("finish")).alias("finish"),
-        F.when(kept, word).alias("word"),
+        F.when(kept, F.col("word")).alias("word"),
     )
 
 
