@@ -103,6 +103,14 @@ def test_wrappers_of_the_whole_text_stay(wrapper):
     assert main_text.main_text(f"<body>{wrapper.format(text)}{thread}{related}</body>") == f"Title\n{line}\n{line}"
 
 
+def test_only_hidden_elements_are_hidden():
+    text = "<p>Inside the hidden valley stands a house.</p>"
+    for shown in ('data-title="Inside the hidden valley"', "title='no display: none here'", 'class="hidden-valley"', "data-hidden=1"):
+        assert main_text.main_text(f"<article {shown}>{text}</article>") == "Inside the hidden valley stands a house."
+    for hidden in ("hidden", 'class=x HIDDEN=""', "style='color: red; display : none'", "id=a hidden"):
+        assert main_text.main_text(f"<article>{text}<p {hidden}>Not shown.</p></article>") == "Inside the hidden valley stands a house."
+
+
 def test_drawings_and_formulas():
     formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation>x = 2</annotation></semantics></math>"
     page = f'<article><p>Before<svg class="icon" /> and <math/>after, {formula} holds.<svg><text>no</text></svg></p><p>End</article>'

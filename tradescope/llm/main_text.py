@@ -64,7 +64,16 @@ REST_OF_TAG = re.compile(r"""(?:[^>"']|"[^"]*"|'[^']*')*+>""")
 NAME = re.compile(r"[a-zA-Z][^\s/>]*")
 NAMES_GIVEN = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 KEPT, ASIDE, REMARK, DROPPED = range(4)
-HIDDEN = re.compile(r"""\shidden(?=[\s/>=])|display\s*:\s*none""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
+NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
+
+
+def _hidden(attributes: str) -> bool:
+    """Whether an attribute `hidden` or the style keeps an element from being shown; other values may hold these words."""
+    if not re.search("hidden|display", attributes, re.I):
+        return False
+    found = [(m[1].lower(), m[2] or "") for m in ATTRIBUTE.finditer(attributes)]
+    return any(name == "hidden" or name == "style" and NOT_SHOWN.search(value) for name, value in found)
 
 
 def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
@@ -180,7 +189,7 @@ class _Page:
             return DROPPED
         if name in ("body", "main"):
             return KEPT
-        if HIDDEN.search(attributes):
+        if _hidden(attributes):
             return DROPPED
         given = STATES.sub("", " ".join(x.strip("\"'") for x in NAMES_GIVEN.findall(attributes)).lower())
         if REMARKS.search(given):
