@@ -17,7 +17,7 @@ def test_compile_load_and_union(spark, small_dir):
     target = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "compiled")
     counts = {r.table: r.rows for r in compile_logs(compiler, target).collect()}
     assert counts["contracts"] == compiler.contracts.count()
-    assert counts["world_stats"] == compiler.world_stats.select("tournament", "world", "step").distinct().count()
+    assert counts["world_stats"] == compiler.world_stats.count()
     with pytest.raises(FileExistsError):
         compile_logs(compiler, target)
     loaded = DS.load_dataset(spark, target, TABLES)
