@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradescope.sources.dataset import fresh_folder, remove_own_output, shared_folder
+from tradescope.sources.dataset import fresh_folder, remove_own_output, shared_folder, shuffles_removed, written
 
 # ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACE = r"\x20\x09-\x0D"
@@ -48,12 +48,13 @@ def unused_name(df: DataFrame, name: str) -> str:
 def parked(df: DataFrame) -> DataFrame:
     """Checkpoint a small table in the shared folder: computed once, safe when executors are lost."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    with shuffles_removed(df.sparkSession):
+        return df.checkpoint()
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write a large table to a fresh folder of the shared work folder and read it back."""
-    return _written(df, fresh_folder(df.sparkSession, purpose))
+    return written(df, fresh_folder(df.sparkSession, purpose))
 
 
 @contextmanager
@@ -64,11 +65,6 @@ def briefly_stored(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """
     folder = fresh_folder(df.sparkSession, purpose)
     try:
-        yield _written(df, folder)
+        yield written(df, folder)
     finally:
         remove_own_output(df.sparkSession, folder)
-
-
-def _written(df: DataFrame, folder: str) -> DataFrame:
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -192,11 +192,13 @@ def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, per
     light = _sides(pairs, classes.drop("first", "end")).where(
         _near(percent) & _room("second", percent) & _room("third", percent)
     )
-    light = stored(light.select("a", "b", "id_a", "id_b", "n_a", "n_b"), "candidate-pairs")
     total = F.col("n_a") + F.col("n_b")
     shared = F.size(F.array_intersect("shingles_a", "shingles_b")).cast("long")
-    with briefly_stored(_sets(docs, light, size), "shingle-sets") as sets:
-        both = _sides(light, sets)
+    with (
+        briefly_stored(light.select("a", "b", "id_a", "id_b", "n_a", "n_b"), "candidate-pairs") as likely,
+        briefly_stored(_sets(docs, likely, size), "shingle-sets") as sets,
+    ):
+        both = _sides(likely, sets)
         return parked(both.where((100 + percent) * shared >= percent * total).select("a", "b"))
 
 
@@ -263,20 +265,23 @@ def _postings(classes: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _open_pairs(shared: DataFrame, classes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of classes that share a prefix shingle, lie in different groups and may be similar.
-
-    Copies of one text with too many edits each share shingles without being
-    similar, so the join itself compares sketches and passes few such pairs on.
-    """
+def _open_shingles(shared: DataFrame, classes: DataFrame, groups: DataFrame) -> DataFrame:
+    """The prefix shingles that classes of different groups share, with these classes."""
     placed = shared.join(groups.withColumnRenamed("node", "key"), "key", "left").select(
         "shingle", "key", "n", "place", "home", F.coalesce("root", "key").alias("root")
     )
     split = placed.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    placed = placed.join(split.select("shingle"), "shingle", "left_semi").join(
+    return placed.join(split.select("shingle"), "shingle", "left_semi").join(
         classes.select("key", "end", "sketch"), "key"
     )
-    placed = stored(placed, "open-shingles")
+
+
+def _open_pairs(placed: DataFrame, percent: int) -> DataFrame:
+    """Pairs of classes that share an open shingle, lie in different groups and may be similar.
+
+    Copies of one text with too many edits each share shingles without being
+    similar, so the join itself compares sketches and passes few such pairs on.
+    """
     one, two = (placed.select([F.col(c).alias(f"{c}_{side}") for c in placed.columns]) for side in "ab")
     found = (
         one.join(two, F.col("shingle_a") == F.col("shingle_b"))
@@ -320,10 +325,10 @@ def similar_groups(
     postings = _postings(classes, percent)
     several = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("classes"), F.max("home").alias("home"))
     several = several.where("classes > 1 and home")
-    shared = stored(postings.join(several.select("shingle"), "shingle", "left_semi"), "shared-shingles")
-    links = _links(_spokes(shared, percent), classes, docs, size, percent)
-    rest = _open_pairs(shared, classes, connected(links), percent)
-    groups = connected(links.union(_links(rest, classes, docs, size, percent)))
+    with briefly_stored(postings.join(several.select("shingle"), "shingle", "left_semi"), "shared-shingles") as shared:
+        links = _links(_spokes(shared, percent), classes, docs, size, percent)
+        rest = stored(_open_shingles(shared, classes, connected(links)), "open-shingles")
+    groups = connected(links.union(_links(_open_pairs(rest, percent), classes, docs, size, percent)))
 
     members = parked(groups.withColumnRenamed("node", "key").join(classes.select("key", "id"), "key"))
     smallest = members.groupBy("root").agg(F.min("id").alias("smallest"))
