@@ -18,3 +18,21 @@ def test_each_tournament_is_written_to_few_files(spark, tmp_path):
     rows = spark.range(800).select("id", (F.col("id") % 10).cast("string").alias("tournament")).repartition(8)
     assert DS.write_dataset(spark, {"worlds": rows}, str(tmp_path / "out")) == [("worlds", 800)]
     assert len(glob.glob(f"{tmp_path}/out/worlds/tournament=*/*.parquet")) == 10
+
+
+def test_bands_of_several_metrics_do_not_multiply_rows(spark, capsys):
+    rows = spark.createDataFrame(
+        [("a", 0.5, 1, 2.0), ("a", 0.5, 3, None), ("b", 0.5, None, None), (None, None, 4, 1.0)],
+        "hue string, relative_time double, quantity long, price double",
+    )
+    found = SER.series(rows, ["hue"], ["quantity", "price"])
+    found.explain()
+    assert "Expand" not in capsys.readouterr().out
+    bands = {(r.hue, r.metric): (r.relative_time, r.n, r.mean, r.ci_lo, r.ci_hi) for r in found.collect()}
+    half = pytest.approx(2 - 1.95), pytest.approx(2 + 1.95)
+    assert bands == {
+        ("a", "quantity"): (0.5, 2, 2.0, *half),
+        ("a", "price"): (0.5, 1, 2.0, None, None),
+        (None, "quantity"): (None, 1, 4.0, None, None),
+        (None, "price"): (None, 1, 1.0, None, None),
+    }

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tradescope.constants import AGENT_STAT_COLUMNS, PRODUCT_METRICS, TRADE_METRICS
 from tradescope.operators.contracts import rollup_by_party
 from tradescope.operators.selection import filter_participants, select_agents
-from tradescope.operators.series import band, bankruptcy_as_rate, drop_inactive, melt, with_pair_labels
+from tradescope.operators.series import band, bankruptcy_as_rate, drop_inactive, metric_bands, with_pair_labels
 
 Tables = Callable[[str], DataFrame]
 
@@ -91,15 +91,14 @@ TOURNAMENT_REPORTS = (
 )
 
 
-def report_values(table: Tables, name: str, selection: Selection = Selection()) -> DataFrame:
-    """The values that a report averages.  Columns: tournament and the series, x, metric, value."""
+def report_rows(table: Tables, name: str, selection: Selection) -> tuple[DataFrame, list[str] | None]:
+    """The rows that a report averages, and its metric columns; None if the rows have columns metric and value."""
     report = REPORTS[name]
     rows = selection.restrict(table(report.source))
-    ids = list(dict.fromkeys(["tournament", *report.series, selection.x]))
     if report.possible is None:
         if selection.metrics is not None:
             rows = rows.where(F.col("metric").isin(list(selection.metrics)))
-        return rows.select(*ids, "metric", "value")
+        return rows, None
 
     if report.parties:
         agents = select_agents(table("agents"), selection.types, selection.agents, selection.include_default)
@@ -113,17 +112,22 @@ def report_values(table: Tables, name: str, selection: Selection = Selection())
             rows = rows.join(chosen, ["tournament", "world", party], "left_semi")
     if report.source == "agent_stats":
         rows = bankruptcy_as_rate(rows)
-    metrics = report.metrics if selection.metrics is None else [m for m in report.possible if m in selection.metrics]
+    metrics = list(report.metrics) if selection.metrics is None else [m for m in report.possible if m in selection.metrics]
     if not metrics:
-        return melt(rows, ids, report.possible[:1]).where(F.lit(False))
+        return rows.where(F.lit(False)), list(report.possible[:1])
     if selection.active_only and report.source == "contract_stats":
         rows = drop_inactive(rows, metrics)
-    return melt(rows, ids, metrics)
+    return rows, metrics
+
+
+def _bands(rows: DataFrame, group: Sequence[str], metrics: list[str] | None) -> DataFrame:
+    return band(rows, [*group, "metric"]) if metrics is None else metric_bands(rows, group, metrics)
 
 
 def report(table: Tables, name: str, selection: Selection = Selection()) -> DataFrame:
     """Mean and band of each metric.  Columns: the report's series, x, metric, n, mean, ci_lo, ci_hi."""
-    return band(report_values(table, name, selection), [*REPORTS[name].series, selection.x, "metric"])
+    rows, metrics = report_rows(table, name, selection)
+    return _bands(rows, [*REPORTS[name].series, selection.x], metrics)
 
 
 def tournament_reports(
@@ -131,14 +135,15 @@ def tournament_reports(
 ) -> DataFrame:
     """Several reports of every tournament, each as if only that tournament's worlds existed.
 
-    The values of all reports are grouped together, by one aggregation.
     Columns: tournament, report, series, metric, x, n, mean, ci_lo, ci_hi.
     """
-    values = [
-        report_values(table, name, selection).select(
-            "tournament", F.lit(name).alias("report"), F.col(REPORTS[name].series[-1]).cast("string").alias("series"),
-            "metric", F.col(selection.x).cast("double").alias("x"), "value",
+
+    def one(name: str) -> DataFrame:
+        rows, metrics = report_rows(table, name, selection)
+        series = REPORTS[name].series[-1]
+        return _bands(rows, list(dict.fromkeys(["tournament", series, selection.x])), metrics).select(
+            "tournament", F.lit(name).alias("report"), F.col(series).cast("string").alias("series"), "metric",
+            F.col(selection.x).cast("double").alias("x"), "n", "mean", "ci_lo", "ci_hi",
         )
-        for name in names
-    ]
-    return band(reduce(DataFrame.unionByName, values), ["tournament", "report", "series", "metric", "x"])
+
+    return reduce(DataFrame.unionByName, map(one, names))

@@ -1,8 +1,8 @@
 """Time series with confidence bands.
 
-A report unpivots its metric columns to (metric, value) once and groups by
-(hue, x, metric) in one aggregation, so every hue and metric is computed in
-the same pass with partial aggregation before the shuffle.
+A report groups by (hue, x) once and summarises all its metric columns side by
+side; only the finished summaries become one row per metric. So neither the
+rows nor the groups in memory multiply with the number of metrics.
 """
 
 from __future__ import annotations
@@ -51,10 +51,18 @@ def band(
     The band is null when n < 2; groups with no value are left out.
     Columns: group..., n, mean, ci_lo, ci_hi.
     """
+    stats = long.groupBy(*group).agg(*_summary(value, ("n", "mean", "_sd")))
+    return _bounded(stats, group, level, method)
+
+
+def _summary(value: str, names: Sequence[str]) -> list[Column]:
+    """Number, mean and sample deviation of a column's non-null values, under these names."""
+    return [f(value).alias(name) for f, name in zip((F.count, F.avg, F.stddev_samp), names, strict=True)]
+
+
+def _bounded(stats: DataFrame, group: Sequence[str], level: int, method: str) -> DataFrame:
+    """Columns group..., n, mean, ci_lo, ci_hi from group..., n, mean, _sd."""
     k = band_multiplier(level, method)
-    stats = long.groupBy(*group).agg(
-        F.count(value).alias("n"), F.avg(value).alias("mean"), F.stddev_samp(value).alias("_sd")
-    )
     half = F.lit(k) * F.col("_sd") / F.sqrt(F.col("n").cast("double"))
     enough = F.col("n") >= 2
     return stats.where(F.col("n") > 0).select(
@@ -66,6 +74,21 @@ def band(
     )
 
 
+def metric_bands(
+    df: DataFrame, group: Sequence[str], metrics: Sequence[str], level: int = BAND_LEVEL, method: str = "dashboard"
+) -> DataFrame:
+    """The band of each metric column per group.  Columns: group..., metric, n, mean, ci_lo, ci_hi."""
+    values = df.select(*group, *[F.col(m).cast("double").alias(f"_{i}") for i, m in enumerate(metrics)])
+    parts = [[f"_{i}_{part}" for part in ("n", "mean", "sd")] for i in range(len(metrics))]
+    stats = values.groupBy(*group).agg(*[c for i, names in enumerate(parts) for c in _summary(f"_{i}", names)])
+    found = [
+        F.struct(F.lit(m).alias("metric"), *[F.col(c).alias(name) for c, name in zip(names, ("n", "mean", "_sd"), strict=True)])
+        for m, names in zip(metrics, parts, strict=True)
+    ]
+    long = stats.select(*group, F.explode(F.array(*found)).alias("_found")).select(*group, "_found.*")
+    return _bounded(long, [*group, "metric"], level, method)
+
+
 def series(
     df: DataFrame,
     hue: Sequence[str],
@@ -75,8 +98,7 @@ def series(
     method: str = "dashboard",
 ) -> DataFrame:
     """The band of each metric per hue and x.  Columns: hue..., x, metric, n, mean, ci_lo, ci_hi."""
-    long = melt(df, [*hue, x], metrics)
-    return band(long, [*hue, x, "metric"], level=level, method=method)
+    return metric_bands(df, [*hue, x], metrics, level=level, method=method)
 
 
 def bankruptcy_as_rate(agent_stats: DataFrame) -> DataFrame:
