@@ -36,3 +36,24 @@ def test_bands_of_several_metrics_do_not_multiply_rows(spark, capsys):
         (None, "quantity"): (None, 1, 4.0, None, None),
         (None, "price"): (None, 1, 1.0, None, None),
     }
+
+
+def test_reports_compute_a_shared_table_once(spark):
+    trade = ["t", "w", 1, "s", "b", "S", "B", 0, 0.0]
+    columns = "tournament string, world string, product int, seller string, buyer string, seller_type string, buyer_type string"
+    stats = spark.createDataFrame([tuple(trade)], f"{columns}, step int, relative_time double")
+    stats = stats.select("*", *[F.lit(1).cast("double" if m.endswith("price") else "long").alias(m) for m in TRADE_METRICS])
+    agents = spark.createDataFrame(
+        [("t", "w", name, name.upper(), False) for name in "sb"],
+        "tournament string, world string, name string, type string, is_default boolean",
+    )
+    asked = []
+
+    def table(name):
+        asked.append(name)
+        return {"contract_stats": stats, "agents": agents}[name]
+
+    names = ("trade_series_seller_type", "trade_series_buyer_type", "trade_series_product")
+    found = R.tournament_reports(table, names=names)
+    assert {(r.report, r.series) for r in found.collect()} == set(zip(names, ("S", "B", "1"), strict=True))
+    assert asked.count("contract_stats") == 1

@@ -8,6 +8,7 @@ that of a compiler, or the lookup of a loaded dataset.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -20,6 +21,7 @@ from tradescope.constants import AGENT_STAT_COLUMNS, PRODUCT_METRICS, TRADE_METR
 from tradescope.operators.contracts import rollup_by_party
 from tradescope.operators.selection import filter_participants, select_agents
 from tradescope.operators.series import band, bankruptcy_as_rate, drop_inactive, metric_bands, with_pair_labels
+from tradescope.sources.dataset import fresh_folder, written
 
 Tables = Callable[[str], DataFrame]
 
@@ -135,11 +137,15 @@ def tournament_reports(
 ) -> DataFrame:
     """Several reports of every tournament, each as if only that tournament's worlds existed.
 
+    A table that several reports read is computed once and stored in the work folder.
     Columns: tournament, report, series, metric, x, n, mean, ci_lo, ci_hi.
     """
+    uses = Counter(REPORTS[name].source for name in names)
+    several = {source: table(source) for source, n in uses.items() if n > 1}
+    kept = {source: written(rows, fresh_folder(rows.sparkSession, source)) for source, rows in several.items()}
 
     def one(name: str) -> DataFrame:
-        rows, metrics = report_rows(table, name, selection)
+        rows, metrics = report_rows(lambda source: kept[source] if source in kept else table(source), name, selection)
         series = REPORTS[name].series[-1]
         return _bands(rows, list(dict.fromkeys(["tournament", series, selection.x])), metrics).select(
             "tournament", F.lit(name).alias("report"), F.col(series).cast("string").alias("series"), "metric",
