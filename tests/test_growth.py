@@ -57,3 +57,17 @@ def test_reports_compute_a_shared_table_once(spark):
     found = R.tournament_reports(table, names=names)
     assert {(r.report, r.series) for r in found.collect()} == set(zip(names, ("S", "B", "1"), strict=True))
     assert asked.count("contract_stats") == 1
+
+
+def test_small_files_of_a_stream_are_read_together(spark, tmp_path):
+    rows = spark.range(40).repartition(4)
+    rows.write.parquet(str(tmp_path / "breach_log.parquet"))
+    batches = []
+    for k, limit in enumerate(({}, {"bytes_per_batch": 1 << 30})):
+        seen = []
+        stream = STR.raw_stream(spark, str(tmp_path), "breach_log", rows.schema, **limit)
+        query = stream.writeStream.foreachBatch(lambda batch, _, seen=seen: seen.append(batch.count()))
+        query.option("checkpointLocation", str(tmp_path / f"checkpoint-{k}")).trigger(availableNow=True).start().awaitTermination()
+        batches.append(seen)
+    assert [sum(seen) for seen in batches] == [40, 40]
+    assert [len(seen) for seen in batches] == [4, 1]
