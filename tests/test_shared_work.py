@@ -45,6 +45,16 @@ def _one_world(spark):
     return LogTables(**tables), read
 
 
+def test_a_batch_reads_contracts_once_for_all_its_tables(spark, tmp_path):
+    raw, read = _one_world(spark)
+    compiler = IncrementalCompiler(spark, raw, str(tmp_path))
+    compiler.process(raw.log_files, 0)
+    assert read.value == 1
+    assert {name: compiler.table(name).count() for name in ("worlds", "contracts", "contract_stats")} == {
+        "worlds": 1, "contracts": 1, "contract_stats": 2,
+    }
+
+
 def test_copies_are_found_with_one_sort(spark):
     log = spark.createDataFrame([("f", "1"), ("f", "1"), ("g", "1")], "file_path string, id string").withColumn("text", F.col("id"))
     found = without_copies(log)
