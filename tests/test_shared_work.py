@@ -9,6 +9,8 @@ from contextlib import redirect_stdout
 from pyspark.sql import functions as F
 
 from tradescope.functions.copies import without_copies
+from tradescope.plans import jobs
+from tradescope.plans.compiler import LogCompiler
 from tradescope.sources.logtables import RAW_SCHEMAS, LogTables
 from tradescope.streaming.incremental import IncrementalCompiler
 
@@ -55,6 +57,13 @@ def test_a_batch_reads_contracts_once_for_all_its_tables(spark, tmp_path):
     }
 
 
+def test_csv_export_reads_contracts_once_for_all_its_tables(spark, monkeypatch):
+    raw, read = _one_world(spark)
+    monkeypatch.setattr(jobs, "_compiler", lambda *_: LogCompiler(raw))
+    rows = {r.table: r.rows for r in jobs.export_csv_tables(spark, "").collect()}
+    assert (rows["contracts"], rows["contract_stats"], read.value) == (1, 2, 1)
+
+
 def test_copies_are_found_with_one_sort(spark):
     log = spark.createDataFrame([("f", "1"), ("f", "1"), ("g", "1")], "file_path string, id string").withColumn("text", F.col("id"))
     found = without_copies(log)
