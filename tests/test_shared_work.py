@@ -13,6 +13,7 @@ from tradescope.plans import jobs
 from tradescope.plans.compiler import LogCompiler
 from tradescope.sources.logtables import RAW_SCHEMAS, LogTables
 from tradescope.streaming.incremental import IncrementalCompiler
+from tradescope.streaming.store import DeltaStore
 
 
 def _plan(df) -> str:
@@ -69,3 +70,14 @@ def test_copies_are_found_with_one_sort(spark):
     found = without_copies(log)
     assert _plan(found).count("Sort [") == 1
     assert sorted(r.file_path for r in found.collect()) == ["f", "g"]
+
+
+def test_upserts_are_merged_with_one_sort(spark, tmp_path):
+    store = DeltaStore(spark, str(tmp_path / "table"), ["world", "id"])
+    schema = "world string, id string, text string"
+    store.write(spark.createDataFrame([("w", "1", "old"), ("w", "2", "kept")], schema), 0)
+    merged = spark.createDataFrame([("w", "1", "new")], schema)
+    store.write(merged, 1)
+    found = store.read(merged.schema)
+    assert _plan(found).count("Sort [") == 1
+    assert sorted(map(tuple, found.collect())) == [("w", "1", "new"), ("w", "2", "kept")]

@@ -44,8 +44,13 @@ class DeltaStore:
         return self.spark.read.schema(with_batch).parquet(self.root)
 
     def read(self, schema: StructType) -> DataFrame:
-        """The merged table: per key, the row written by the latest batch."""
-        rows = self.deltas(schema)
+        """The merged table: per key, the row written by the latest batch.
+
+        Rows move to their place first and are sorted once there, by the last
+        key first: it tells most rows apart.
+        """
+        keys = self.keys[::-1]
+        rows = self.deltas(schema).repartition(*keys)
         values = [c for c in schema.fieldNames() if c not in self.keys]
-        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), BATCH).alias("_row"))
+        latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH).alias("_row"))
         return latest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values]).select(*schema.fieldNames())
