@@ -9,6 +9,7 @@ from contextlib import redirect_stdout
 from pyspark.sql import functions as F
 
 from tradescope.functions.copies import without_copies
+from tradescope.operators import series as SER
 from tradescope.plans import jobs
 from tradescope.plans.compiler import LogCompiler
 from tradescope.sources.logtables import RAW_SCHEMAS, LogTables
@@ -81,3 +82,11 @@ def test_upserts_are_merged_with_one_sort(spark, tmp_path):
     found = store.read(merged.schema)
     assert _plan(found).count("Sort [") == 1
     assert sorted(map(tuple, found.collect())) == [("w", "1", "new"), ("w", "2", "kept")]
+
+
+def test_sums_of_small_groups_stay_in_their_task(spark):
+    rows = spark.createDataFrame([("w", 1.0), ("w", 3.0), ("v", 2.0)], "world string, v double")
+    found = SER.metric_bands(rows, ["world"], ["v"], small_groups=True)
+    plan = _plan(found)
+    assert plan.index("Exchange") > plan.rindex("HashAggregate")
+    assert {(r.world, r.n, r.mean) for r in found.collect()} == {("w", 2, 2.0), ("v", 1, 2.0)}

@@ -123,7 +123,10 @@ def report_rows(table: Tables, name: str, selection: Selection) -> tuple[DataFra
 
 
 def _bands(rows: DataFrame, group: Sequence[str], metrics: list[str] | None) -> DataFrame:
-    return band(rows, [*group, "metric"]) if metrics is None else metric_bands(rows, group, metrics)
+    if metrics is None:
+        return band(rows, [*group, "metric"])
+    # One world or one pair of agents has few rows at each point in time.
+    return metric_bands(rows, group, metrics, small_groups=not {"world", "agent"}.isdisjoint(group))
 
 
 def report(table: Tables, name: str, selection: Selection = Selection()) -> DataFrame:

@@ -75,10 +75,22 @@ def _bounded(stats: DataFrame, group: Sequence[str], level: int, method: str) ->
 
 
 def metric_bands(
-    df: DataFrame, group: Sequence[str], metrics: Sequence[str], level: int = BAND_LEVEL, method: str = "dashboard"
+    df: DataFrame,
+    group: Sequence[str],
+    metrics: Sequence[str],
+    level: int = BAND_LEVEL,
+    method: str = "dashboard",
+    small_groups: bool = False,
 ) -> DataFrame:
-    """The band of each metric column per group.  Columns: group..., metric, n, mean, ci_lo, ci_hi."""
+    """The band of each metric column per group.  Columns: group..., metric, n, mean, ci_lo, ci_hi.
+
+    The running sums of a group take more room than a few rows. With
+    `small_groups`, rows are therefore gathered by group first, so that a task
+    holds the sums of its own groups and not of all.
+    """
     values = df.select(*group, *[F.col(m).cast("double").alias(f"_{i}") for i, m in enumerate(metrics)])
+    if small_groups:
+        values = values.repartition(*group)
     parts = [[f"_{i}_{part}" for part in ("n", "mean", "sd")] for i in range(len(metrics))]
     stats = values.groupBy(*group).agg(*[c for i, names in enumerate(parts) for c in _summary(f"_{i}", names)])
     found = [
