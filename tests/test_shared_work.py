@@ -9,10 +9,12 @@ from contextlib import redirect_stdout
 from pyspark.sql import functions as F
 
 from tradescope.functions.copies import without_copies
+from tradescope.operators import dimensions as D
 from tradescope.operators import series as SER
 from tradescope.plans import jobs
 from tradescope.plans.compiler import LogCompiler
 from tradescope.sources.logtables import RAW_SCHEMAS, LogTables
+from tradescope.streaming import streams as STR
 from tradescope.streaming.incremental import IncrementalCompiler
 from tradescope.streaming.store import DeltaStore
 
@@ -90,3 +92,16 @@ def test_sums_of_small_groups_stay_in_their_task(spark):
     plan = _plan(found)
     assert plan.index("Exchange") > plan.rindex("HashAggregate")
     assert {(r.world, r.n, r.mean) for r in found.collect()} == {("w", 2, 2.0), ("v", 1, 2.0)}
+
+
+def test_agents_and_documents_are_not_sent_to_the_driver(spark):
+    raw, _ = _one_world(spark)
+    documents = D.world_documents(raw.log_files, raw.json_docs)
+    latest = spark.createDataFrame(
+        [("/logs/w/stats.csv", ",balance_a", 3, "3,1.5")], "file_path string, header string, step int, line string"
+    )
+    agents = LogCompiler(raw).base_agents
+    balances = STR.balances_of(latest, agents)
+    assert "Broadcast" not in _plan(documents) + _plan(balances)
+    assert [(r.folder, r.info_body) for r in documents.collect()] == [("/logs/w", '{"n_steps": 4}')]
+    assert sorted(map(tuple, balances.collect())) == [("none", "w", "a", 3, 1.5), ("none", "w", "b", 3, None)]
