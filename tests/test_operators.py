@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 
 import pytest
 from pyspark.sql import Row
@@ -173,6 +174,26 @@ def test_bootstrap_is_reproducible_and_bounded(spark):
     assert a["h"].ci_lo == a["h"].ci_hi == a["h"].mean == 7.0
 
 
+def test_bootstrap_sums_replicates_in_few_rows(spark, capsys):
+    rows = [(g, 0.5, float(v * v % 97), v) for g in ("a", None) for v in range(600)]
+    df = spark.createDataFrame(rows, "g string, x double, value double, k int").repartition(5)
+    found = SER.bootstrap_band(df, ["g", "x"], ["k"], n_boot=1000, seed=3)
+    found.explain()
+    assert "Generate" not in capsys.readouterr().out
+    # The same draws, with a row for every value and replicate.
+    drawn = df.where("g = 'a'").crossJoin(spark.range(1, 1001).select(F.col("id").cast("int").alias("b")))
+    u = F.pmod(F.xxhash64(F.lit(3), "b", F.xxhash64("k")), F.lit(1 << 53)) / float(1 << 53)
+    total, term, times = 0.0, math.exp(-1.0), F.lit(0)
+    for k in range(10):
+        total, term = total + term, term / (k + 1)
+        times += (u >= total).cast("int")
+    means = drawn.withColumn("w", times).groupBy("b").agg((F.sum(F.col("w") * F.col("value")) / F.sum("w")).alias("m"))
+    lo, hi = means.agg(F.percentile("m", F.array(F.lit(0.025), F.lit(0.975)))).first()[0]
+    mean = sum(r[2] for r in rows) / len(rows)
+    bands = {r.g: (r.x, r.n, r.mean, r.ci_lo, r.ci_hi) for r in found.collect()}
+    assert bands == {g: (0.5, 600, pytest.approx(mean), pytest.approx(lo), pytest.approx(hi)) for g in ("a", None)}
+
+
 def test_global_position_orders_all_rows(spark):
     df = spark.range(0, 500).select(((F.col("id") * 7919) % 500).alias("k")).repartition(7)
     got = global_position(df, [F.col("k")], "pos").orderBy("k").collect()

@@ -7,13 +7,13 @@ rows nor the groups in memory multiply with the number of metrics.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradescope.constants import BAND_LEVEL, NORMAL_Z
+from tradescope.functions.resampling import MERGED_BOUNDS, PARTIAL_SUMS, merged_bounds, partial_sums
 
 BAND_COLUMNS = ("n", "mean", "ci_lo", "ci_hi")
 
@@ -139,24 +139,6 @@ def drop_inactive(stats: DataFrame, metrics: Sequence[str]) -> DataFrame:
     return out
 
 
-def _uniform(seed: int, replicate: Column, key: Column) -> Column:
-    """A reproducible uniform number in [0, 1) from the seed, the replicate and the row key."""
-    h = F.xxhash64(F.lit(seed), replicate, key)
-    return (F.pmod(h, F.lit(1 << 53)).cast("double")) / float(1 << 53)
-
-
-def _poisson1(u: Column) -> Column:
-    """Inverse CDF of Poisson(1) at u: the number of times a row is drawn in one replicate."""
-    cdf, term = [], math.exp(-1.0)
-    for k in range(10):
-        cdf.append((cdf[-1] if cdf else 0.0) + term)
-        term /= k + 1
-    expr = F.when(u < cdf[0], F.lit(0))
-    for k, c in enumerate(cdf[1:], start=1):
-        expr = expr.when(u < c, F.lit(k))
-    return expr.otherwise(F.lit(len(cdf)))
-
-
 def bootstrap_band(
     values: DataFrame,
     group: Sequence[str],
@@ -169,32 +151,29 @@ def bootstrap_band(
     """Percentile-bootstrap band of the mean per group (Poisson bootstrap).
 
     Each row is drawn a Poisson(1) number of times in every replicate, from a
-    hash of (seed, replicate, row key), so no group is ever gathered in one
-    task and the result is reproducible.  Replicate means are summed in the
-    same stage as the explode; only n_boot means per group are kept for the
-    percentiles.  Columns: group..., n, mean, ci_lo, ci_hi.
+    hash of (seed, replicate, row key), so the result is reproducible.  Rows
+    are sorted by group and spread evenly, so a large group is shared by
+    several tasks.  A task holds the replicates of a few hundred rows at a
+    time and passes on one sum per replicate.
+    Columns: group..., n, mean, ci_lo, ci_hi.
     """
     rows = values.where(F.col(value).isNotNull()).select(
-        *group, F.col(value).cast("double").alias("v"), F.xxhash64(*[F.col(k) for k in key]).alias("_key")
-    )
-    exact = rows.groupBy(*group).agg(
-        F.count("v").alias("n"), F.avg("v").alias("mean"), F.min("v").alias("_lo"), F.max("v").alias("_hi")
-    )
-    reps = rows.select(*group, "v", "_key", F.explode(F.sequence(F.lit(1), F.lit(n_boot))).alias("_b"))
-    reps = reps.withColumn("_w", _poisson1(_uniform(seed, F.col("_b"), F.col("_key")))).where(F.col("_w") > 0)
-    means = reps.groupBy(*group, "_b").agg(
-        (F.sum(F.col("_w") * F.col("v")) / F.sum("_w")).alias("_m")
+        *group, F.col(value).cast("double").alias("_v"), F.xxhash64(*[F.col(k) for k in key]).alias("_key")
     )
+    order = [*group, "_key", "_v"]
+    keys = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[: len(group)])
+    spread = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    parts = spread.mapInArrow(partial_sums(len(group), seed, n_boot), f"{keys}, {PARTIAL_SUMS}")
     alpha = (100.0 - level) / 200.0
-    bounds = means.groupBy(*group).agg(F.percentile("_m", F.array(F.lit(alpha), F.lit(1 - alpha))).alias("_q"))
-    joined = exact.join(bounds, list(group), "left")
-    same = F.col("_lo") == F.col("_hi")
-    lo = F.least(F.coalesce(F.get(F.col("_q"), 0), F.col("mean")), F.col("mean"))
-    hi = F.greatest(F.coalesce(F.get(F.col("_q"), 1), F.col("mean")), F.col("mean"))
-    return joined.select(
+    bounds = merged_bounds((alpha, 1 - alpha), group)
+    merged = parts.groupBy(*group).applyInArrow(bounds, f"{keys}, {MERGED_BOUNDS}")
+    mean, least, greatest = F.col("mean"), F.col("least"), F.col("greatest")
+    lo = F.least(F.coalesce(F.get("bounds", F.lit(0)), mean), mean)
+    hi = F.greatest(F.coalesce(F.get("bounds", F.lit(1)), mean), mean)
+    return merged.select(
         *group,
-        F.col("n").cast("bigint").alias("n"),
+        "n",
         "mean",
-        F.when(same, F.col("mean")).otherwise(F.greatest(lo, F.col("_lo"))).alias("ci_lo"),
-        F.when(same, F.col("mean")).otherwise(F.least(hi, F.col("_hi"))).alias("ci_hi"),
+        F.when(least == greatest, mean).otherwise(F.greatest(lo, least)).alias("ci_lo"),
+        F.when(least == greatest, mean).otherwise(F.least(hi, greatest)).alias("ci_hi"),
     )
